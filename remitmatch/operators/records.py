@@ -19,10 +19,6 @@ RECORD_COLUMNS = [
     "explanation",
 ]
 
-# A sort key below every real seq, for the single case of an unpaid invoice.
-_UNPAID_SEQ = -(2**63)
-
-
 def invoice_records(cases: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """Roll classified cases up to one record per invoice.
 
@@ -33,7 +29,8 @@ def invoice_records(cases: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> D
     map-side before its shuffle. Adds ``first_key`` (the first case's rewrite
     key) and ``payment_seq`` (its payment seq) for later joins.
     """
-    order = F.coalesce(F.col("payment_seq"), F.lit(_UNPAID_SEQ))
+    # Non-null for every case, whatever type the position has.
+    order = F.struct(F.col("payment_seq").isNull().alias("unpaid"), F.col("payment_seq").alias("seq"))
     first = F.struct("status", "remaining_balance", "explanation", "payment_seq",
                      F.coalesce("payment_id", "invoice_id").alias("key"))
     ids = F.array_sort(
