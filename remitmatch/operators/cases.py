@@ -7,8 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitmatch.functions.text import null_safe_true
-from remitmatch.operators.linking import link_payments
+from remitmatch.functions.text import null_safe_true, spread_null_key
 
 # Columns of a case, in output order.
 CASE_COLUMNS = [
@@ -58,21 +57,22 @@ def late_flag(payment_date: str = "payment_date", due_date: str = "due_date"):
     return null_safe_true(F.col(payment_date) > F.col(due_date))
 
 
-def build_cases(payment_refs: DataFrame, invoices: DataFrame, po_targets: DataFrame) -> DataFrame:
-    """Assemble the case table.
+PAYMENT_SIDE = ["payment_seq", "payment_id", "payment_date", "payer_name", "reference", "paid_currency",
+                "paid_amount", "received_at"]
 
-    ``payment_refs``: distinct payments with ``invoice_ref`` and ``po_ref``.
-    ``invoices``: :func:`annotated_invoices`. ``po_targets``: ``po_number`` to
-    ``invoice_id``. Returns :data:`CASE_COLUMNS` plus ``link_by``,
-    ``note_scope``, ``invoice_date`` and ``received_at``.
 
-    Payments are joined to invoices (by id, then PO); invoices nobody paid are
-    found with an anti join against the distinct linked ids, which is
-    pre-aggregated before its shuffle so a heavily paid invoice costs one row.
+def payment_cases(links: DataFrame, invoices: DataFrame) -> DataFrame:
+    """One case per distinct payment, linked or orphan.
+
+    ``links``: distinct payments with their resolved ``invoice_id`` and
+    ``link_by`` (see :func:`remitmatch.operators.linking.link_payments`).
+    ``invoices``: :func:`annotated_invoices`. The invoice payload is joined
+    once, on the resolved id; orphans keep a spread key so they do not pile
+    up in one partition. Returns :data:`CASE_COLUMNS` plus ``link_by``,
+    ``note_scope``, ``invoice_date`` and ``received_at``.
     """
-    by_po = po_targets.join(invoices, "invoice_id")
-    pay = payment_refs.select(
-        F.col("seq"),
+    pay = links.select(
+        F.col("seq").alias("payment_seq"),
         "payment_id",
         "payment_date",
         "payer_name",
@@ -80,20 +80,35 @@ def build_cases(payment_refs: DataFrame, invoices: DataFrame, po_targets: DataFr
         F.col("currency").alias("paid_currency"),
         F.col("amount").alias("paid_amount"),
         "received_at",
-        "invoice_ref",
-        "po_ref",
+        "link_by",
+        spread_null_key(F.col("invoice_id"), F.col("seq")).alias("_k"),
     )
-    linked = link_payments(pay, invoices, by_po).withColumnRenamed("seq", "payment_seq")
-    paid_ids = linked.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
+    inv = invoices.withColumnRenamed("invoice_id", "_inv_id")
+    joined = pay.join(inv, F.col("_k") == F.col("_inv_id"), "left")
+    cases = joined.select(*PAYMENT_SIDE, F.col("_inv_id").alias("invoice_id"), "link_by", *INVOICE_SIDE)
+    return cases.withColumn("evidence", evidence()).withColumn("is_late", late_flag())
+
+
+def unpaid_cases(invoices: DataFrame, links: DataFrame, payment_schema: DataFrame) -> DataFrame:
+    """One case per invoice that no payment links to.
+
+    The anti join runs against the distinct linked ids, which are
+    pre-aggregated before their shuffle, so a heavily paid invoice costs one
+    row. ``payment_schema`` supplies the payment column types.
+    """
+    paid_ids = links.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
+    schema = {f.name: f.dataType for f in payment_schema.schema.fields}
     unpaid = invoices.join(paid_ids, "invoice_id", "left_anti")
-    payment_cols = ["payment_seq", "payment_id", "payment_date", "payer_name", "reference", "paid_currency",
-                    "paid_amount", "received_at"]
-    pay_schema = {f.name: f.dataType for f in linked.schema.fields}
-    unpaid_cases = unpaid.select(
-        *[F.lit(None).cast(pay_schema[c]).alias(c) for c in payment_cols],
+    cases = unpaid.select(
+        *[F.lit(None).cast(schema[c]).alias(c) for c in PAYMENT_SIDE],
         "invoice_id",
         F.lit(None).cast("string").alias("link_by"),
         *INVOICE_SIDE,
     )
-    cases = linked.select(*payment_cols, "invoice_id", "link_by", *INVOICE_SIDE).unionByName(unpaid_cases)
     return cases.withColumn("evidence", evidence()).withColumn("is_late", late_flag())
+
+
+def build_cases(links: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The whole case table: payment cases and unpaid-invoice cases."""
+    paid = payment_cases(links, invoices)
+    return paid.unionByName(unpaid_cases(invoices, links, paid))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitmatch.config import DEFAULT_CONFIG, UNMATCHED, ReconConfig
 from remitmatch.functions.money import mean_of_hundredths
 from remitmatch.functions.rules import action_for
+from remitmatch.operators.explain import NO_PAYMENT
 
 RECORD_COLUMNS = [
     "invoice_id",
@@ -19,58 +20,53 @@ RECORD_COLUMNS = [
     "explanation",
 ]
 
-def invoice_records(cases: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Roll classified cases up to one record per invoice.
+def payment_records(cases: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Roll classified payment cases up to records in one aggregation.
 
-    Payment ids are listed by ascending payment seq; status, balance,
-    explanation and case key come from the first case (never the most severe);
+    Cases of one invoice form one group; every orphan payment is a group of
+    its own. Payment ids are listed by ascending payment seq; status, balance
+    and explanation come from the first case (never the most severe);
     confidence is the mean of the case confidences rounded half up. The
     aggregation is partial-then-final, so a heavily paid invoice is combined
     map-side before its shuffle. Adds ``first_key`` (the first case's rewrite
-    key) and ``payment_seq`` (its payment seq) for later joins.
+    key) and ``payment_seq`` (the first case's payment seq).
     """
-    # Non-null for every case, whatever type the position has.
-    order = F.struct(F.col("payment_seq").isNull().alias("unpaid"), F.col("payment_seq").alias("seq"))
-    first = F.struct("status", "remaining_balance", "explanation", "payment_seq",
-                     F.coalesce("payment_id", "invoice_id").alias("key"))
-    ids = F.array_sort(
-        F.collect_list(F.when(F.col("payment_seq").isNotNull(), F.struct("payment_seq", "payment_id")))
-    )
-    grouped = (
-        cases.where(F.col("invoice_id").isNotNull())
-        .groupBy("invoice_id")
-        .agg(
-            ids.alias("_ids"),
-            F.min_by(first, order).alias("_first"),
-            F.sum(F.round(F.col("confidence") * 100).cast("long")).alias("_c100"),
-            F.count(F.lit(1)).alias("_n"),
-        )
+    group = F.coalesce(F.col("invoice_id"), F.concat(F.lit("\u0000"), F.col("payment_seq").cast("string")))
+    first = F.struct("status", "remaining_balance", "explanation", "payment_seq", "payment_id", "invoice_id")
+    ids = F.array_sort(F.collect_list(F.struct("payment_seq", "payment_id")))
+    grouped = cases.groupBy(group.alias("_g")).agg(
+        ids.alias("_ids"),
+        F.min_by(first, F.col("payment_seq")).alias("_first"),
+        F.sum(F.round(F.col("confidence") * 100).cast("long")).alias("_c100"),
+        F.count(F.lit(1)).alias("_n"),
     )
     return grouped.select(
-        "invoice_id",
+        F.col("_first.invoice_id").alias("invoice_id"),
         F.transform("_ids", lambda x: x["payment_id"]).alias("matched_payment_ids"),
         F.col("_first.status").alias("status"),
         mean_of_hundredths(F.col("_c100"), F.col("_n")).alias("confidence"),
         F.col("_first.remaining_balance").alias("remaining_balance"),
         action_for(F.col("_first.status"), config.actions).alias("suggested_action"),
         F.col("_first.explanation").alias("explanation"),
-        F.col("_first.key").alias("first_key"),
+        F.col("_first.payment_id").alias("first_key"),
         F.col("_first.payment_seq").alias("payment_seq"),
     )
 
 
-def orphan_records(cases: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One record per orphan payment with a one-element id list."""
-    return cases.where(F.col("invoice_id").isNull()).select(
-        F.col("payment_seq"),
-        F.lit(None).cast("string").alias("invoice_id"),
-        F.array("payment_id").alias("matched_payment_ids"),
+def unpaid_records(invoices: DataFrame, paid_ids: DataFrame, seq_type, config: ReconConfig = DEFAULT_CONFIG
+                   ) -> DataFrame:
+    """One record per invoice whose id is not among ``paid_ids`` (distinct
+    linked invoice ids). ``seq_type`` is the type of the payment position."""
+    return invoices.join(paid_ids, "invoice_id", "left_anti").select(
+        "invoice_id",
+        F.array().cast("array<string>").alias("matched_payment_ids"),
         F.lit(UNMATCHED).alias("status"),
         F.lit(config.unlinked_confidence).cast("double").alias("confidence"),
         F.lit(None).cast("decimal(18,2)").alias("remaining_balance"),
         action_for(F.lit(UNMATCHED), config.actions).alias("suggested_action"),
-        "explanation",
-        F.col("payment_id").alias("first_key"),
+        F.lit(NO_PAYMENT).alias("explanation"),
+        F.col("invoice_id").alias("first_key"),
+        F.lit(None).cast(seq_type).alias("payment_seq"),
     )
 
 

@@ -27,6 +27,17 @@ from remitmatch.operators.scoring import match_confidence, remaining_balance
 from remitmatch.sources.tables import Tables, read_tables
 
 
+def classify_cases(cases: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add status, remaining balance, similarity, confidence and explanation."""
+    return (
+        cases.withColumn("status", case_status(config))
+        .withColumn("remaining_balance", remaining_balance())
+        .withColumn("similarity", name_similarity(F.col("vendor"), F.col("payer_name")))
+        .withColumn("confidence", match_confidence(config=config))
+        .withColumn("explanation", explanation(config=config))
+    )
+
+
 class Reconciler:
     """Reconciliation of one set of inputs."""
 
@@ -80,11 +91,8 @@ class Reconciler:
             F.col("currency").alias("invoice_currency"),
             F.col("amount").alias("invoice_amount"),
         )
-        by_po = self.po_targets.join(inv, "invoice_id")
-        pay = self.payment_refs.withColumnRenamed("currency", "paid_currency").withColumnRenamed(
-            "amount", "paid_amount"
-        )
-        return link_payments(pay, inv, by_po).where(F.col("invoice_id").isNotNull())
+        pay = self.links.withColumnRenamed("currency", "paid_currency").withColumnRenamed("amount", "paid_amount")
+        return pay.where(F.col("invoice_id").isNotNull()).join(inv, "invoice_id")
 
     # -- notes -------------------------------------------------------------
     @cached_property
@@ -100,30 +108,51 @@ class Reconciler:
         return note_ops.attach_notes(self.note_candidates)
 
     # -- cases -------------------------------------------------------------
+    @cached_property
+    def annotated_invoices(self) -> DataFrame:
+        return case_ops.annotated_invoices(self.invoice_first, self.attached_notes)
+
+    @cached_property
+    def payment_cases(self) -> DataFrame:
+        return case_ops.payment_cases(self.links, self.annotated_invoices)
+
     @cached_property
     def cases(self) -> DataFrame:
-        invoices = case_ops.annotated_invoices(self.invoice_first, self.attached_notes)
-        return case_ops.build_cases(self.payment_refs, invoices, self.po_targets)
+        unpaid = case_ops.unpaid_cases(self.annotated_invoices, self.links, self.payment_cases)
+        return self.payment_cases.unionByName(unpaid)
 
     @cached_property
     def classified(self) -> DataFrame:
         """Cases with status, remaining balance, similarity, confidence and explanation."""
-        return (
-            self.cases.withColumn("status", case_status(self.config))
-            .withColumn("remaining_balance", remaining_balance())
-            .withColumn("similarity", name_similarity(F.col("vendor"), F.col("payer_name")))
-            .withColumn("confidence", match_confidence(config=self.config))
-            .withColumn("explanation", explanation(config=self.config))
-        )
+        return classify_cases(self.cases, self.config)
 
     # -- records -----------------------------------------------------------
+    @cached_property
+    def classified_payment_cases(self) -> DataFrame:
+        return classify_cases(self.payment_cases, self.config)
+
+    @cached_property
+    def payment_records(self) -> DataFrame:
+        """Records of paid invoices and orphan payments."""
+        return record_ops.payment_records(self.classified_payment_cases, self.config)
+
+    @cached_property
+    def unpaid_records(self) -> DataFrame:
+        linked = self.links.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
+        return record_ops.unpaid_records(
+            self.invoice_first.select("invoice_id"), linked, self.payment_records.schema["payment_seq"].dataType,
+            self.config,
+        )
+
     @cached_property
     def invoice_records(self) -> DataFrame:
-        return record_ops.invoice_records(self.classified, self.config)
+        cols = record_ops.RECORD_COLUMNS + ["first_key"]
+        paid = self.payment_records.where(F.col("invoice_id").isNotNull()).select(*cols)
+        return paid.unionByName(self.unpaid_records.select(*cols))
 
     @cached_property
     def orphan_records(self) -> DataFrame:
-        return record_ops.orphan_records(self.classified, self.config)
+        return self.payment_records.where(F.col("invoice_id").isNull())
 
     @cached_property
     def accepted_replies(self) -> DataFrame | None:
@@ -134,7 +163,7 @@ class Reconciler:
     def records(self, with_rewrites: bool = True) -> DataFrame:
         """All output records; the accepted rewrite replaces the explanation."""
         cols = record_ops.RECORD_COLUMNS + ["first_key"]
-        both = self.invoice_records.select(*cols).unionByName(self.orphan_records.select(*cols))
+        both = self.payment_records.select(*cols).unionByName(self.unpaid_records.select(*cols))
         if with_rewrites and self.accepted_replies is not None:
             both = record_ops.apply_rewrites(both, self.accepted_replies)
         return both.select(*record_ops.RECORD_COLUMNS)

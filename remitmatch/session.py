@@ -28,3 +28,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, spark: SparkSession, name: str):
+    """Write ``df`` once to a new scratch table and read it back.
+
+    Cuts the lineage (later uses read the files instead of recomputing the
+    plan) and, unlike an RDD checkpoint, computes the plan exactly once.
+    Returns the DataFrame and the scratch path, which the caller may remove
+    with :func:`remove_scratch` when done.
+    """
+    path = scratch_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created with :func:`materialize`."""
+    root = checkpoint_root(spark).rstrip("/")
+    if not path.startswith(root + "/"):
+        raise ValueError("only scratch folders under the checkpoint root can be removed")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
