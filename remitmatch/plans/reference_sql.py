@@ -288,3 +288,6 @@ INVOICE_CENTRIC_MATCH_SQL = _with(_BASE, _LENIENT) + "SELECT * FROM icm"
 APPEND_ORPHANS_SQL = _with(_BASE, _LENIENT) + """SELECT payment_id, payer_name, currency AS paid_currency,
   amount AS paid_amount, reference, 'Unmatched' AS status
 FROM pd WHERE payment_id NOT IN (SELECT payment_id FROM icm WHERE payment_id IS NOT NULL)"""
+DAILY_RECEIPTS_SQL = _with(_BASE) + """SELECT payment_date AS day, currency, count(*) AS payment_count,
+  coalesce(sum(amount), 0)::DECIMAL(18,2) AS total_amount
+FROM pd WHERE payment_date IS NOT NULL AND received_at < payment_date + INTERVAL 8 DAY GROUP BY ALL"""
