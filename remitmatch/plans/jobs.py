@@ -379,3 +379,53 @@ def classify_exploratory(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _r(spark, data_dir)
     return exploratory.append_orphans(_invoice_centric(r), r.payments_distinct)
+
+
+# -- reviewer verdicts, aliases and suggestions ----------------------------------
+def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    from remitmatch.operators.review import review_agreement as agreement
+
+    r = _r(spark, data_dir)
+    return agreement(r.links, r.tables.review_decisions)
+
+
+def _link_model(r: Reconciler):
+    from remitmatch.operators import review
+
+    linked = r.classified_payment_cases.where(F.col("invoice_id").isNotNull())
+    features = review.link_features(linked, _cfg.unknown_payer)
+    data = review.labelled(features, r.tables.review_decisions).withColumn("_hold", review.holdout_flag())
+    model = review.fit_link_model(data.where(~F.col("_hold")))
+    return model, features, data
+
+
+def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned probability that each linked payment's link is right."""
+    from remitmatch.operators import review
+
+    model, features, _ = _link_model(_r(spark, data_dir))
+    return review.score(model, features).select("seq", "payment_id", "invoice_id", "p_accept")
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the learned link score beside the rule confidence."""
+    from remitmatch.operators import review
+
+    model, _, data = _link_model(_r(spark, data_dir))
+    return review.calibration_report(review.score(model, data.where(F.col("_hold"))))
+
+
+def payer_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from remitmatch.operators.aliases import alias_clusters
+
+    return alias_clusters(name_similarity(spark, data_dir))
+
+
+def orphan_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from remitmatch.operators.candidates import orphan_candidates as suggest
+
+    r = _r(spark, data_dir)
+    orphans = r.links.where(F.col("invoice_id").isNull())
+    paid = r.links.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
+    unpaid = r.invoice_first.join(paid, "invoice_id", "left_anti")
+    return suggest(orphans, unpaid)
