@@ -291,3 +291,50 @@ FROM pd WHERE payment_id NOT IN (SELECT payment_id FROM icm WHERE payment_id IS
 DAILY_RECEIPTS_SQL = _with(_BASE) + """SELECT payment_date AS day, currency, count(*) AS payment_count,
   coalesce(sum(amount), 0)::DECIMAL(18,2) AS total_amount
 FROM pd WHERE payment_date IS NOT NULL AND received_at < payment_date + INTERVAL 8 DAY GROUP BY ALL"""
+QUARANTINE_INVOICES_SQL = """SELECT seq, invoice_id, CASE
+    WHEN invoice_id IS NULL OR NOT regexp_full_match(invoice_id, 'INV-[0-9]{8}') THEN 'bad_id'
+    WHEN amount IS NULL THEN 'no_amount'
+    WHEN currency IS NULL OR NOT regexp_full_match(currency, '[A-Z]{3}') THEN 'bad_currency'
+    WHEN due_date IS NULL OR due_date < invoice_date THEN 'bad_due_date' END AS reason
+FROM invoices WHERE reason IS NOT NULL"""
+QUARANTINE_PAYMENTS_SQL = """SELECT seq, payment_id, CASE
+    WHEN payment_id IS NULL OR NOT regexp_full_match(payment_id, 'PAY-[0-9]{10}') THEN 'bad_id'
+    WHEN payment_date IS NULL THEN 'no_date'
+    WHEN amount IS NULL THEN 'no_amount'
+    WHEN currency IS NULL OR NOT regexp_full_match(currency, '[A-Z]{3}') THEN 'bad_currency' END AS reason
+FROM payments WHERE reason IS NOT NULL"""
+ORPHAN_RECORDS_SQL = _with(_BASE) + """SELECT seq AS payment_seq, NULL::VARCHAR AS invoice_id, [payment_id] AS matched_payment_ids,
+  'Unmatched' AS status, 0.2::DOUBLE AS confidence, NULL::DECIMAL(18,2) AS remaining_balance,
+  'Investigate unmatched payment' AS suggested_action,
+  CASE WHEN payer_name IS NULL THEN 'No payment could be matched to this invoice.'
+       ELSE 'Payment ' || payment_id || ' from ''' || payer_name || ''' (' || coalesce(amount::VARCHAR, '') || ' '
+            || coalesce(currency, '') || ') has no matching invoice (ref: ''' || coalesce(reference, '') || ''').' END
+    AS explanation
+FROM links WHERE link_id IS NULL"""
+SCAN_INVOICES_SQL = """SELECT nullif(invoice_id, '') AS invoice_id, nullif(vendor, '') AS vendor,
+  nullif(po_number, '') AS po_number, invoice_date, due_date, nullif(currency, '') AS currency, amount FROM invoices"""
+SCAN_PAYMENTS_SQL = """SELECT nullif(payment_id, '') AS payment_id, payment_date, nullif(payer_name, '') AS payer_name,
+  nullif(currency, '') AS currency, amount, nullif(reference, '') AS reference, received_at FROM payments"""
+SCAN_NOTES_SQL = "SELECT source, text FROM notes"
+WRITE_RECORDS_SQL = """SELECT invoice_id, []::VARCHAR[] AS matched_payment_ids, 'Unmatched' AS status,
+  0.2::DOUBLE AS confidence, NULL::DECIMAL(18,2) AS remaining_balance,
+  'Investigate unmatched payment' AS suggested_action, arg_min({'v': vendor}, seq).v AS explanation
+FROM invoices GROUP BY invoice_id"""
+
+
+def _profile(table: str, source: str, columns: list[tuple[str, str]]) -> str:
+    counts = ", ".join(f"count({c}) AS c{i}" for i, (c, _) in enumerate(columns))
+    rows = " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, '{t}' AS data_type, n AS row_count, c{i} AS non_null_count FROM s_{table}"
+        for i, (c, t) in enumerate(columns)
+    )
+    return f"s_{table} AS (SELECT count(*) AS n, {counts} FROM {source})", rows
+
+
+_INV_TYPES = [("invoice_id", "string"), ("vendor", "string"), ("po_number", "string"), ("invoice_date", "date"),
+              ("due_date", "date"), ("currency", "string"), ("amount", "decimal(18,2)")]
+_PAY_TYPES = [("payment_id", "string"), ("payment_date", "date"), ("payer_name", "string"), ("currency", "string"),
+              ("amount", "decimal(18,2)"), ("reference", "string"), ("received_at", "timestamp")]
+_P = [_profile("invoices", "idd", _INV_TYPES), _profile("payments", "pd", _PAY_TYPES),
+      _profile("notes", "notes", [("source", "string"), ("text", "string")])]
+COLUMN_PROFILE_SQL = _with(_BASE, *[p[0] for p in _P]) + " UNION ALL ".join(p[1] for p in _P)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from remitmatch.plans import jobs
+from remitmatch.plans import batch, jobs
 from remitmatch.plans import reference_sql as ref
 
 from helpers import assert_same_rows, duckdb_rows, rows_of
@@ -58,9 +58,20 @@ CASES = {
     "extract_ids_lenient": ref.EXTRACT_IDS_LENIENT_SQL,
     "append_orphans": ref.APPEND_ORPHANS_SQL,
     "invoice_centric_match": ref.INVOICE_CENTRIC_MATCH_SQL,
+    "orphan_records": ref.ORPHAN_RECORDS_SQL,
+    "column_profile": ref.COLUMN_PROFILE_SQL,
 }
-if hasattr(jobs, "review_agreement"):
-    CASES["review_agreement"] = ref.REVIEW_AGREEMENT_SQL
+CASES["review_agreement"] = ref.REVIEW_AGREEMENT_SQL
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["quarantine_invoices", "quarantine_payments"])
+def test_quarantine_matches_reference_sql(spark, data_root, tmp_path, name, sample):
+    data_dir = os.path.join(data_root, sample)
+    actual = rows_of(getattr(batch, name)(spark, data_dir, str(tmp_path / "out")))
+    sql = ref.QUARANTINE_INVOICES_SQL if name == "quarantine_invoices" else ref.QUARANTINE_PAYMENTS_SQL
+    assert_same_rows(actual, duckdb_rows(data_dir, sql))
+    assert (tmp_path / "out" / "clean").exists()
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
