@@ -30,10 +30,10 @@ from remitmatch.sources.tables import Tables, read_tables
 def classify_cases(cases: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add status, remaining balance, similarity, confidence and explanation."""
     return (
-        cases.withColumn("status", case_status(config))
-        .withColumn("remaining_balance", remaining_balance())
-        .withColumn("similarity", name_similarity(F.col("vendor"), F.col("payer_name")))
-        .withColumn("confidence", match_confidence(config=config))
+        cases.withColumns(
+            {"status": case_status(config), "similarity": name_similarity(F.col("vendor"), F.col("payer_name"))}
+        )
+        .withColumns({"remaining_balance": remaining_balance(), "confidence": match_confidence(config=config)})
         .withColumn("explanation", explanation(config=config))
     )
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -42,8 +41,25 @@ PAYMENT_SCHEMA = T.StructType(
 )
 NOTE_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("text", T.StringType())])
 
-REPLY_COLUMNS = ["batch_id", "item_no", "key", "explanation", "batch_status"]
-DECISION_COLUMNS = ["decision_id", "payment_id", "invoice_id", "decision", "decided_at", "reviewer"]
+REPLY_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("item_no", T.IntegerType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("explanation", T.StringType()),
+        T.StructField("batch_status", T.StringType()),
+    ]
+)
+DECISION_SCHEMA = T.StructType(
+    [
+        T.StructField("decision_id", T.LongType()),
+        T.StructField("payment_id", T.StringType()),
+        T.StructField("invoice_id", T.StringType()),
+        T.StructField("decision", T.StringType()),
+        T.StructField("decided_at", T.TimestampType()),
+        T.StructField("reviewer", T.StringType()),
+    ]
+)
 
 
 def _with_seq(schema: T.StructType) -> T.StructType:
@@ -64,25 +80,22 @@ class Tables:
         return Tables(self.invoices, payments, self.notes, self.rewrite_replies, self.review_decisions)
 
 
-# Columns read as session-zone timestamps even when stored without a zone.
-TIMESTAMP_COLUMNS = ("received_at", "decided_at")
-
-
-def _read(spark: SparkSession, data_dir: str, name: str, columns: list[str]) -> DataFrame:
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return df.select(*[F.col(c).cast("timestamp").alias(c) if c in TIMESTAMP_COLUMNS else F.col(c) for c in columns])
+def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    # A declared schema binds columns by name and spares a schema-inference
+    # job; timestamps stored without a zone are read as session-zone values.
+    return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     """Read ``invoices``, ``payments``, ``notes`` and, when present, the replies
     and review decisions from ``<data_dir>/<name>.parquet``."""
-    invoices = _read(spark, data_dir, "invoices", INVOICE_COLUMNS + ["seq"])
-    payments = _read(spark, data_dir, "payments", PAYMENT_COLUMNS + ["seq"])
-    notes = _read(spark, data_dir, "notes", NOTE_COLUMNS + ["seq"])
+    invoices = _read(spark, data_dir, "invoices", _with_seq(INVOICE_SCHEMA))
+    payments = _read(spark, data_dir, "payments", _with_seq(PAYMENT_SCHEMA))
+    notes = _read(spark, data_dir, "notes", _with_seq(NOTE_SCHEMA))
     optional = {}
-    for name, cols in (("rewrite_replies", REPLY_COLUMNS), ("review_decisions", DECISION_COLUMNS)):
+    for name, schema in (("rewrite_replies", REPLY_SCHEMA), ("review_decisions", DECISION_SCHEMA)):
         try:
-            optional[name] = _read(spark, data_dir, name, cols)
+            optional[name] = _read(spark, data_dir, name, schema)
         except Exception as exc:  # the table is optional
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
