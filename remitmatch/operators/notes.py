@@ -54,13 +54,16 @@ def vendor_token_matches(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
     the word exactly when it is a prefix of one of them. Suffixes and tokens
     meet in an equi join on their first (up to) three characters and the
     prefix is then checked, so no pair of notes and vendors is ever enumerated.
+    Suffixes are cut to the longest token's length (a scalar subquery), so a
+    long unbroken string in a note costs rows linear in its length.
     """
     words = (
         candidates.select("seq", F.explode(F.split(F.lower("text"), WS + "+")).alias("word"))
         .where(F.col("word") != "")
         .distinct()
     )
-    suffix = F.col("word").substr(F.col("p"), F.length("word"))
+    longest = tokens.agg(F.max(F.length("token"))).scalar()
+    suffix = F.col("word").substr(F.col("p"), longest)
     suffixes = (
         words.select("word")
         .distinct()

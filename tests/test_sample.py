@@ -1,5 +1,5 @@
 """The rebuilt sample reconciles to the documented statuses, confidences and
-balances, and the output contract holds."""
+balances, and every record has the published shape."""
 
 from decimal import Decimal
 
@@ -46,7 +46,7 @@ def test_orphan_record(records):
     )
 
 
-def test_output_contract(records):
+def test_record_shape(records):
     assert len(records) == 9
     for r in records.values():
         assert r.status in STATUSES
