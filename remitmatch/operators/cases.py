@@ -34,9 +34,10 @@ INVOICE_SIDE = ["vendor", "po_number", "invoice_date", "due_date", "invoice_curr
                 "note_text", "note_source", "note_scope"]
 
 
-def annotated_invoices(invoice_first: DataFrame, notes: DataFrame) -> DataFrame:
-    """Distinct invoices (lowest-seq row) with their chosen note."""
-    return invoice_first.select(
+def annotated_invoices(attached: DataFrame) -> DataFrame:
+    """Distinct invoices (lowest-seq row) with their chosen note, from
+    :func:`remitmatch.operators.notes.attach_notes`."""
+    return attached.select(
         "invoice_id",
         "vendor",
         "po_number",
@@ -44,7 +45,10 @@ def annotated_invoices(invoice_first: DataFrame, notes: DataFrame) -> DataFrame:
         "due_date",
         F.col("currency").alias("invoice_currency"),
         F.col("amount").alias("invoice_amount"),
-    ).join(notes, "invoice_id", "left")
+        "note_text",
+        "note_source",
+        "note_scope",
+    )
 
 
 def evidence(reference: str = "reference", note: str = "note_text"):

@@ -35,13 +35,11 @@ def route_notes(notes: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataF
     )
 
 
-def last_note_per_key(routed: DataFrame, scope: str) -> DataFrame:
-    """Per ``route_key`` of the given scope, the note with the highest seq."""
-    return (
-        routed.where(F.col("scope") == scope)
-        .groupBy("route_key")
-        .agg(F.max_by(F.struct(*NOTE_STRUCT), F.col("seq")).alias("note"))
-    )
+def last_note_per_key(routed: DataFrame, scope: str | None = None) -> DataFrame:
+    """Per ``(scope, route_key)`` of the invoice and PO scopes, the note with the
+    highest seq; only the given scope when one is named."""
+    keyed = routed.where(F.col("scope") == scope) if scope else routed.where(F.col("scope") != "vendor")
+    return keyed.groupBy("scope", "route_key").agg(F.max_by(F.struct(*NOTE_STRUCT), F.col("seq")).alias("note"))
 
 
 def vendor_token_matches(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -81,10 +79,7 @@ def vendor_token_matches(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
     )
     keyed_tokens = tokens.select("token", F.col("token").substr(F.lit(1), F.lit(3)).alias("_key"))
     word_tokens = (
-        suffixes.join(keyed_tokens, "_key")
-        .where(F.col("suffix").startswith(F.col("token")))
-        .select("word", "token")
-        .distinct()
+        suffixes.join(keyed_tokens, "_key").where(F.col("suffix").startswith(F.col("token"))).select("word", "token")
     )
     return words.join(word_tokens, "word").select("token", "seq")
 
@@ -101,17 +96,18 @@ def first_vendor_note(routed: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def note_candidates(invoice_first: DataFrame, routed: DataFrame) -> DataFrame:
-    """Every distinct invoice with its three candidate notes.
+    """Every distinct invoice (all its columns) with its three candidate notes.
 
-    Columns: ``invoice_id``, ``po_number``, ``vendor_token`` and the structs
-    ``by_invoice``, ``by_po`` and ``by_vendor`` (text, source, seq), each null
-    when no note of that scope applies.
+    Adds ``vendor_token`` and the structs ``by_invoice``, ``by_po`` and
+    ``by_vendor`` (text, source, seq), each null when no note of that scope
+    applies. The invoice- and PO-scope picks come from one aggregation.
     """
-    base = invoice_first.select("invoice_id", "po_number", first_token(F.col("vendor")).alias("vendor_token"))
-    by_inv = last_note_per_key(routed, "invoice").select(
+    base = invoice_first.withColumn("vendor_token", first_token(F.col("vendor")))
+    last = last_note_per_key(routed)
+    by_inv = last.where(F.col("scope") == "invoice").select(
         F.col("route_key").alias("invoice_id"), F.col("note").alias("by_invoice")
     )
-    by_po = last_note_per_key(routed, "po").select(F.col("route_key").alias("_po"), F.col("note").alias("by_po"))
+    by_po = last.where(F.col("scope") == "po").select(F.col("route_key").alias("_po"), F.col("note").alias("by_po"))
     tokens = base.select(F.col("vendor_token").alias("token")).where(F.col("token").isNotNull()).distinct()
     by_vendor = first_vendor_note(routed, tokens).select(F.col("token").alias("_tok"), F.col("note").alias("by_vendor"))
     return (
@@ -125,16 +121,18 @@ def note_candidates(invoice_first: DataFrame, routed: DataFrame) -> DataFrame:
 def attach_notes(candidates: DataFrame) -> DataFrame:
     """One note per invoice: by invoice id, else by PO, else by vendor word.
 
-    Returns ``invoice_id``, ``note_text``, ``note_source``, ``note_scope`` for
-    every invoice; the note columns are null when no note applies.
+    Returns the candidates' invoice columns with ``note_text``,
+    ``note_source`` and ``note_scope`` in place of the three candidates; the
+    note columns are null when no note applies.
     """
     note = F.coalesce(
         F.col("by_invoice").withField("scope", F.lit("invoice")),
         F.col("by_po").withField("scope", F.lit("po")),
         F.col("by_vendor").withField("scope", F.lit("vendor")),
     )
+    keep = [c for c in candidates.columns if c not in ("by_invoice", "by_po", "by_vendor", "vendor_token")]
     return candidates.select(
-        "invoice_id",
+        *keep,
         note["text"].alias("note_text"),
         note["source"].alias("note_source"),
         note["scope"].alias("note_scope"),

@@ -158,7 +158,9 @@ def notes_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).attached_notes.where(F.col("note_scope").isNotNull())
+    return _r(spark, data_dir).attached_notes.where(F.col("note_scope").isNotNull()).select(
+        "invoice_id", "note_text", "note_source", "note_scope"
+    )
 
 
 def dropped_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ class Reconciler:
     # -- cases -------------------------------------------------------------
     @cached_property
     def annotated_invoices(self) -> DataFrame:
-        return case_ops.annotated_invoices(self.invoice_first, self.attached_notes)
+        return case_ops.annotated_invoices(self.attached_notes)
 
     @cached_property
     def payment_cases(self) -> DataFrame:
