@@ -93,14 +93,14 @@ def payment_cases(links: DataFrame, invoices: DataFrame) -> DataFrame:
     return cases.withColumn("evidence", evidence()).withColumn("is_late", late_flag())
 
 
-def unpaid_cases(invoices: DataFrame, links: DataFrame, payment_schema: DataFrame) -> DataFrame:
-    """One case per invoice that no payment links to.
+def unpaid_cases(invoices: DataFrame, paid_ids: DataFrame, payment_schema: DataFrame) -> DataFrame:
+    """One case per invoice whose id is not among ``paid_ids``.
 
-    The anti join runs against the distinct linked ids, which are
-    pre-aggregated before their shuffle, so a heavily paid invoice costs one
-    row. ``payment_schema`` supplies the payment column types.
+    ``paid_ids`` are the distinct linked invoice ids
+    (:func:`remitmatch.operators.linking.linked_invoice_ids`), so a heavily
+    paid invoice costs one row. ``payment_schema`` supplies the payment
+    column types.
     """
-    paid_ids = links.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
     schema = {f.name: f.dataType for f in payment_schema.schema.fields}
     unpaid = invoices.join(paid_ids, "invoice_id", "left_anti")
     cases = unpaid.select(
@@ -112,7 +112,7 @@ def unpaid_cases(invoices: DataFrame, links: DataFrame, payment_schema: DataFram
     return cases.withColumn("evidence", evidence()).withColumn("is_late", late_flag())
 
 
-def build_cases(links: DataFrame, invoices: DataFrame) -> DataFrame:
+def build_cases(links: DataFrame, invoices: DataFrame, paid_ids: DataFrame) -> DataFrame:
     """The whole case table: payment cases and unpaid-invoice cases."""
     paid = payment_cases(links, invoices)
-    return paid.unionByName(unpaid_cases(invoices, links, paid))
+    return paid.unionByName(unpaid_cases(invoices, paid_ids, paid))

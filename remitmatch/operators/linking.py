@@ -35,41 +35,51 @@ def po_winners(invoices_distinct: DataFrame) -> DataFrame:
     )
 
 
-def link_payments(pay: DataFrame, by_id: DataFrame, by_po: DataFrame) -> DataFrame:
+def link_payments(pay: DataFrame, by_id: DataFrame, by_po: DataFrame, salt: str = "seq") -> DataFrame:
     """Link payments to invoices.
 
-    ``pay`` carries ``seq``, ``invoice_ref`` and ``po_ref``. ``by_id`` has one row
-    per ``invoice_id``; ``by_po`` one row per ``po_key`` (a PO number) with
-    the ``invoice_id`` it reaches and the same other columns as ``by_id``. The
-    result is ``pay`` plus ``invoice_id``, ``link_by`` ('id', 'po' or null) and
-    the other ``by_id`` columns (null for unlinked payments).
+    ``pay`` carries ``invoice_ref``, ``po_ref`` and the ``salt`` column (any
+    column that varies between rows, used to spread keyless rows). ``by_id``
+    has one row per ``invoice_id``; ``by_po`` one row per ``po_key`` (a PO
+    number) with the ``invoice_id`` it reaches and the same other columns as
+    ``by_id``. The result is ``pay`` plus ``invoice_id``, ``link_by`` ('id',
+    'po' or null) and the other ``by_id`` columns (null when unlinked).
+
+    Both lookups run in one pipeline: the PO join is keyed only for rows the
+    id join left unlinked, the rest get a never-matching spread key.
     """
     payload = [c for c in by_id.columns if c != "invoice_id"]
-    target = F.struct("invoice_id", *payload) if payload else F.struct("invoice_id")
-    id_side = by_id.select(F.col("invoice_id").alias("_id_key"), target.alias("_t_id"))
+    id_side = by_id.select(F.col("invoice_id").alias("_id_key"), F.struct("invoice_id", *payload).alias("_t_id"))
     po_side = by_po.select(F.col("po_key").alias("_po_key"), F.struct("invoice_id", *payload).alias("_t_po"))
-
-    first = pay.withColumn("_k", spread_null_key(F.col("invoice_ref"), F.col("seq"))).join(
+    salt_col = F.col(salt)
+    first = pay.withColumn("_k", spread_null_key(F.col("invoice_ref"), salt_col)).join(
         id_side, F.col("_k") == F.col("_id_key"), "left"
     )
-    linked_by_id = first.where(F.col("_t_id").isNotNull()).select(
-        *pay.columns, F.col("_t_id").alias("_t"), F.lit("id").alias("link_by")
-    )
-    second = (
-        first.where(F.col("_t_id").isNull())
-        .select(*pay.columns)
-        .withColumn("_k", spread_null_key(F.col("po_ref"), F.col("seq")))
-        .join(po_side, F.col("_k") == F.col("_po_key"), "left")
-        .select(
-            *pay.columns,
-            F.col("_t_po").alias("_t"),
-            F.when(F.col("_t_po").isNotNull(), F.lit("po")).alias("link_by"),
-        )
-    )
-    both = linked_by_id.unionByName(second)
-    return both.select(
+    po_key = spread_null_key(F.when(F.col("_t_id").isNull(), F.col("po_ref")), salt_col)
+    second = first.withColumn("_k2", po_key).join(po_side, F.col("_k2") == F.col("_po_key"), "left")
+    target = F.coalesce("_t_id", "_t_po")
+    return second.select(
         *pay.columns,
-        F.col("_t.invoice_id").alias("invoice_id"),
-        "link_by",
-        *[F.col("_t")[c].alias(c) for c in payload],
+        target["invoice_id"].alias("invoice_id"),
+        F.when(F.col("_t_id").isNotNull(), "id").when(F.col("_t_po").isNotNull(), "po").alias("link_by"),
+        *[target[c].alias(c) for c in payload],
+    )
+
+
+def linked_invoice_ids(payments: DataFrame, ids: DataFrame, po_targets: DataFrame,
+                       config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct invoice ids that at least one payment links to.
+
+    Repeated rows link where their original does, so this needs no
+    deduplication: it reads only the reference, keeps the distinct
+    (invoice_ref, po_ref) pairs (aggregated map-side before any shuffle) and
+    links those.
+    """
+    refs = (
+        with_references(payments.select("reference"), config=config)
+        .select("invoice_ref", "po_ref")
+        .distinct()
+        .withColumn("_salt", F.xxhash64("invoice_ref", "po_ref"))
     )
+    linked = link_payments(refs, ids.select("invoice_id"), po_targets.select("po_key", "invoice_id"), salt="_salt")
+    return linked.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()

@@ -108,7 +108,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_by_invoice_id(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _r(spark, data_dir)
     ids = r.invoice_first.select("invoice_id")
-    no_po = ids.select(F.lit(None).cast("string").alias("po_key"), "invoice_id").where(F.lit(False))
+    no_po = ids.select(F.col("invoice_id").alias("po_key"), "invoice_id").where(F.lit(False))
     return link_payments(r.payment_refs, ids, no_po).select("seq", "payment_id", "invoice_id")
 
 
@@ -118,8 +118,7 @@ def match_by_po_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpaid_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _r(spark, data_dir)
-    paid = r.links.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
-    return r.invoice_first.join(paid, "invoice_id", "left_anti").select(
+    return r.invoice_first.join(r.linked_invoice_ids, "invoice_id", "left_anti").select(
         "invoice_id", "vendor", "currency", "amount", "due_date"
     )
 
@@ -428,6 +427,5 @@ def orphan_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     r = _r(spark, data_dir)
     orphans = r.links.where(F.col("invoice_id").isNull())
-    paid = r.links.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
-    unpaid = r.invoice_first.join(paid, "invoice_id", "left_anti")
+    unpaid = r.invoice_first.join(r.linked_invoice_ids, "invoice_id", "left_anti")
     return suggest(orphans, unpaid)

@@ -22,7 +22,7 @@ from remitmatch.operators import rewrite as rewrite_ops
 from remitmatch.operators.classify import case_status
 from remitmatch.operators.dedup import dedup_rows, first_row_per_key
 from remitmatch.operators.explain import explanation
-from remitmatch.operators.linking import link_payments, po_winners, with_references
+from remitmatch.operators.linking import link_payments, linked_invoice_ids, po_winners, with_references
 from remitmatch.operators.scoring import match_confidence, remaining_balance
 from remitmatch.sources.tables import Tables, read_tables
 
@@ -78,6 +78,12 @@ class Reconciler:
         ids = self.invoice_first.select("invoice_id")
         return link_payments(self.payment_refs, ids, self.po_targets)
 
+    @cached_property
+    def linked_invoice_ids(self) -> DataFrame:
+        """Distinct invoice ids some payment links to (a light plan of its own)."""
+        ids = self.invoice_first.select("invoice_id")
+        return linked_invoice_ids(self.tables.payments, ids, self.po_targets, self.config)
+
     @cached_property
     def linked_payments(self) -> DataFrame:
         """Linked distinct payments (``seq``, payment columns with ``paid_currency``
@@ -118,7 +124,7 @@ class Reconciler:
 
     @cached_property
     def cases(self) -> DataFrame:
-        unpaid = case_ops.unpaid_cases(self.annotated_invoices, self.links, self.payment_cases)
+        unpaid = case_ops.unpaid_cases(self.annotated_invoices, self.linked_invoice_ids, self.payment_cases)
         return self.payment_cases.unionByName(unpaid)
 
     @cached_property
@@ -138,10 +144,9 @@ class Reconciler:
 
     @cached_property
     def unpaid_records(self) -> DataFrame:
-        linked = self.links.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
         return record_ops.unpaid_records(
-            self.invoice_first.select("invoice_id"), linked, self.payment_records.schema["payment_seq"].dataType,
-            self.config,
+            self.invoice_first.select("invoice_id"), self.linked_invoice_ids,
+            self.payment_records.schema["payment_seq"].dataType, self.config,
         )
 
     @cached_property
