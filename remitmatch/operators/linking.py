@@ -1,10 +1,10 @@
 """Payment-to-invoice linking: by the invoice id named in the reference, else
 by the purchase-order number.
 
-Both lookups are equi joins, so Catalyst plans them as shuffle (or, when AQE
-measures a small side, broadcast) hash joins. Payments without an id or PO are
-kept with a spread join key so they do not pile up in one partition. Only the
-payments that the id lookup leaves unlinked take part in the PO join.
+Both lookups are equi joins in one pipeline, so Catalyst plans them as
+sort-merge joins, or broadcast joins when AQE measures a small side, and AQE
+splits a hot invoice on the payment side. Payments without an id or PO get a
+spread join key, so they do not pile up in one partition.
 """
 
 from __future__ import annotations
