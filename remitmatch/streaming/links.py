@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from remitmatch.config import DEFAULT_CONFIG, ReconConfig
 from remitmatch.operators.dedup import dedup_rows, first_row_per_key
 from remitmatch.operators.linking import link_payments, po_winners, with_references
-from remitmatch.session import materialize
+from remitmatch.session import materialize, remove_scratch
 from remitmatch.sources.tables import PAYMENT_COLUMNS
 from remitmatch.streaming.arrivals import new_distinct_rows, payment_stream, run_to_end, write_batch_output
 
@@ -23,15 +23,19 @@ def run_payment_links(spark: SparkSession, source_dir: str, invoices: DataFrame,
     once. ``out_dir`` receives the kept payment rows with their link. Safe to
     call again after a stop: it resumes from ``checkpoint_dir``.
     """
-    ids, _ = materialize(first_row_per_key(invoices, "invoice_id").select("invoice_id"), spark, "stream-ids")
-    pos, _ = materialize(po_winners(dedup_rows(invoices)), spark, "stream-pos")
+    ids, ids_path = materialize(first_row_per_key(invoices, "invoice_id").select("invoice_id"), spark, "stream-ids")
+    pos, pos_path = materialize(po_winners(dedup_rows(invoices)), spark, "stream-pos")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = new_distinct_rows(spark, batch, batch_id, out_dir)
         links = link_payments(with_references(new, config=config), ids, pos)
         write_batch_output(links.select(*PAYMENT_COLUMNS, "seq", "invoice_id", "link_by"), out_dir, batch_id)
 
-    run_to_end(payment_stream(spark, source_dir, files_per_batch), process, checkpoint_dir)
+    try:
+        run_to_end(payment_stream(spark, source_dir, files_per_batch), process, checkpoint_dir)
+    finally:
+        remove_scratch(spark, ids_path)
+        remove_scratch(spark, pos_path)
 
 
 def read_links(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from remitmatch.operators.linking import link_payments, with_references
 from remitmatch.plans.keyed_table import table_exists
 from remitmatch.plans.reconcile import Reconciler, classify_cases
 from remitmatch.plans.records_table import merge_records, read_records_table, write_records_table
-from remitmatch.session import materialize
+from remitmatch.session import materialize, remove_scratch
 from remitmatch.sources.tables import PAYMENT_COLUMNS, Tables
 from remitmatch.streaming.arrivals import (
     STREAM_SCHEMA,
@@ -49,12 +49,14 @@ def run_reconcile_stream(spark: SparkSession, source_dir: str, invoices: DataFra
     kept, cases_path, records_path = (f"{out_dir}/{n}" for n in ("kept", "cases", "records"))
     no_payments = spark.createDataFrame([], STREAM_SCHEMA)
     static = Reconciler(Tables(invoices, no_payments, notes, replies), config)
-    annotated, _ = materialize(static.annotated_invoices, spark, "stream-invoices")
+    annotated, annotated_path = materialize(static.annotated_invoices, spark, "stream-invoices")
     ids = annotated.select("invoice_id")
-    pos, _ = materialize(static.po_targets, spark, "stream-pos")
+    pos, pos_path = materialize(static.po_targets, spark, "stream-pos")
+    scratch = [annotated_path, pos_path]
     accepted = None
     if static.accepted_replies is not None:
-        accepted, _ = materialize(static.accepted_replies, spark, "stream-rewrites")
+        accepted, replies_path = materialize(static.accepted_replies, spark, "stream-rewrites")
+        scratch.append(replies_path)
 
     if not table_exists(spark, records_path):
         none_paid = ids.where(F.lit(False))
@@ -78,7 +80,11 @@ def run_reconcile_stream(spark: SparkSession, source_dir: str, invoices: DataFra
         )
         merge_records(spark, records_path, _with_rewrites(record_ops.payment_records(touched, config), accepted))
 
-    run_to_end(payment_stream(spark, source_dir, files_per_batch), process, checkpoint_dir)
+    try:
+        run_to_end(payment_stream(spark, source_dir, files_per_batch), process, checkpoint_dir)
+    finally:
+        for path in scratch:
+            remove_scratch(spark, path)
 
 
 def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
