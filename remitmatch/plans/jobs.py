@@ -27,29 +27,30 @@ from remitmatch.plans.reconcile import Reconciler
 _cfg = DEFAULT_CONFIG
 
 
-def _r(spark: SparkSession, data_dir: str) -> Reconciler:
+def reconciler(spark: SparkSession, data_dir: str) -> Reconciler:
+    """The pipeline over the tables in ``data_dir``."""
     return Reconciler.from_dir(spark, data_dir)
 
 
 # -- extraction and routing -------------------------------------------------
 def extract_invoice_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _r(spark, data_dir).tables.payments
+    p = reconciler(spark, data_dir).tables.payments
     return p.select("seq", "payment_id", invoice_ref(F.col("reference"), _cfg.id_digits).alias("invoice_ref"))
 
 
 def extract_po_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _r(spark, data_dir).tables.payments
+    p = reconciler(spark, data_dir).tables.payments
     return p.select("seq", "payment_id", po_ref(F.col("reference"), _cfg.po_digits).alias("po_ref"))
 
 
 def route_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).routed_notes.select("seq", "scope", "route_key")
+    return reconciler(spark, data_dir).routed_notes.select("seq", "scope", "route_key")
 
 
 def evidence_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment row's reference followed by the last note naming the same
     invoice id (known or not)."""
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     notes = note_ops.last_note_per_key(r.routed_notes, "invoice").select(
         F.col("route_key").alias("_k"), F.col("note.text").alias("_note")
     )
@@ -62,14 +63,14 @@ def evidence_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     ref = F.col("reference")
     return analytics.reference_forms(
-        _r(spark, data_dir).tables.payments, invoice_ref_form(ref, _cfg.id_digits), po_ref(ref, _cfg.po_digits)
+        reconciler(spark, data_dir).tables.payments, invoice_ref_form(ref, _cfg.id_digits), po_ref(ref, _cfg.po_digits)
     )
 
 
 def unknown_invoice_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct payments naming an invoice id that no invoice has, and whether
     their PO would still link them."""
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     ids = r.invoice_first.select(F.col("invoice_id").alias("_id"))
     pos = r.tables.invoices.where(F.col("po_number").isNotNull()).select(F.col("po_number").alias("_po")).distinct()
     unknown = r.payment_refs.where(F.col("invoice_ref").isNotNull()).join(
@@ -82,23 +83,23 @@ def unknown_invoice_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- deduplication and quality ----------------------------------------------
 def dedup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).invoices_distinct
+    return reconciler(spark, data_dir).invoices_distinct
 
 
 def dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).payments_distinct
+    return reconciler(spark, data_dir).payments_distinct
 
 
 def conflicting_invoice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.conflicting_invoice_rows(_r(spark, data_dir).invoices_distinct)
+    return quality.conflicting_invoice_rows(reconciler(spark, data_dir).invoices_distinct)
 
 
 def shared_po_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.shared_po_numbers(_r(spark, data_dir).invoices_distinct)
+    return quality.shared_po_numbers(reconciler(spark, data_dir).invoices_distinct)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     return quality.column_profile(
         {"invoices": r.invoices_distinct, "payments": r.payments_distinct, "notes": r.tables.notes}
     )
@@ -106,50 +107,50 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- linking ------------------------------------------------------------------
 def match_by_invoice_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     ids = r.invoice_first.select("invoice_id")
     no_po = ids.select(F.col("invoice_id").alias("po_key"), "invoice_id").where(F.lit(False))
     return link_payments(r.payment_refs, ids, no_po).select("seq", "payment_id", "invoice_id")
 
 
 def match_by_po_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).links.select("seq", "payment_id", "invoice_id", "link_by")
+    return reconciler(spark, data_dir).links.select("seq", "payment_id", "invoice_id", "link_by")
 
 
 def unpaid_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     return r.invoice_first.join(r.linked_invoice_ids, "invoice_id", "left_anti").select(
         "invoice_id", "vendor", "currency", "amount", "due_date"
     )
 
 
 def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).links.where(F.col("invoice_id").isNull()).select(
+    return reconciler(spark, data_dir).links.where(F.col("invoice_id").isNull()).select(
         "seq", "payment_id", "payer_name", "currency", "amount", "reference"
     )
 
 
 def payments_per_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.payments_per_invoice(_r(spark, data_dir).links.where(F.col("invoice_id").isNotNull()))
+    return analytics.payments_per_invoice(reconciler(spark, data_dir).links.where(F.col("invoice_id").isNotNull()))
 
 
 # -- notes ----------------------------------------------------------------------
 def notes_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _r(spark, data_dir).note_candidates
+    c = reconciler(spark, data_dir).note_candidates
     return c.where(F.col("by_invoice").isNotNull()).select(
         "invoice_id", F.col("by_invoice.text").alias("note_text"), F.col("by_invoice.source").alias("note_source")
     )
 
 
 def notes_by_po(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _r(spark, data_dir).note_candidates
+    c = reconciler(spark, data_dir).note_candidates
     return c.where(F.col("by_po").isNotNull()).select(
         "invoice_id", "po_number", F.col("by_po.text").alias("note_text"), F.col("by_po.source").alias("note_source")
     )
 
 
 def notes_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _r(spark, data_dir).note_candidates
+    c = reconciler(spark, data_dir).note_candidates
     return c.where(F.col("by_vendor").isNotNull()).select(
         "invoice_id", "vendor_token", F.col("by_vendor.text").alias("note_text"),
         F.col("by_vendor.source").alias("note_source"),
@@ -157,14 +158,14 @@ def notes_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).attached_notes.where(F.col("note_scope").isNotNull()).select(
+    return reconciler(spark, data_dir).attached_notes.where(F.col("note_scope").isNotNull()).select(
         "invoice_id", "note_text", "note_source", "note_scope"
     )
 
 
 def dropped_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notes that reach no invoice, with the reason."""
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     routed = r.routed_notes
     ids = r.invoice_first.select(F.col("invoice_id").alias("_k"))
     pos = r.tables.invoices.where(F.col("po_number").isNotNull()).select(F.col("po_number").alias("_k")).distinct()
@@ -180,16 +181,16 @@ def dropped_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notes_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return note_ops.notes_corpus(_r(spark, data_dir).tables.notes)
+    return note_ops.notes_corpus(reconciler(spark, data_dir).tables.notes)
 
 
 # -- cases, classification, scoring -------------------------------------------
 def build_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).cases.select(*CASE_COLUMNS)
+    return reconciler(spark, data_dir).cases.select(*CASE_COLUMNS)
 
 
 def classify_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _r(spark, data_dir).tables
+    t = reconciler(spark, data_dir).tables
     p = t.payments.select(F.lit("payments").alias("source_table"), "seq", classify_text_col(F.col("reference")).alias("status"))
     n = t.notes.select(F.lit("notes").alias("source_table"), "seq", classify_text_col(F.col("text")).alias("status"))
     return p.unionByName(n)
@@ -200,25 +201,25 @@ def suggested_action(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).classified.select("payment_seq", "invoice_id", "status")
+    return reconciler(spark, data_dir).classified.select("payment_seq", "invoice_id", "status")
 
 
 def remaining_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).classified.select("payment_seq", "invoice_id", "remaining_balance")
+    return reconciler(spark, data_dir).classified.select("payment_seq", "invoice_id", "remaining_balance")
 
 
 def match_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).classified.select("payment_seq", "invoice_id", "confidence")
+    return reconciler(spark, data_dir).classified.select("payment_seq", "invoice_id", "confidence")
 
 
 def explain_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).classified.select("payment_seq", "invoice_id", "status", "explanation")
+    return reconciler(spark, data_dir).classified.select("payment_seq", "invoice_id", "status", "explanation")
 
 
 def name_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct linked (vendor, payer) pairs and their similarity."""
     pairs = (
-        _r(spark, data_dir)
+        reconciler(spark, data_dir)
         .linked_payments.where(F.col("vendor").isNotNull() & F.col("payer_name").isNotNull())
         .select("vendor", "payer_name")
         .distinct()
@@ -227,68 +228,68 @@ def name_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).classified.select(
+    return reconciler(spark, data_dir).classified.select(
         *CASE_COLUMNS, "status", "remaining_balance", "confidence", "explanation"
     )
 
 
 # -- records --------------------------------------------------------------------
 def invoice_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).invoice_records.select(*record_ops.RECORD_COLUMNS)
+    return reconciler(spark, data_dir).invoice_records.select(*record_ops.RECORD_COLUMNS)
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).orphan_records.select("payment_seq", *record_ops.RECORD_COLUMNS)
+    return reconciler(spark, data_dir).orphan_records.select("payment_seq", *record_ops.RECORD_COLUMNS)
 
 
 def reconciliation_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).records()
+    return reconciler(spark, data_dir).records()
 
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return record_ops.review_summary(_r(spark, data_dir).records(with_rewrites=False))
+    return record_ops.review_summary(reconciler(spark, data_dir).records(with_rewrites=False))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return record_ops.status_counts(_r(spark, data_dir).records(with_rewrites=False))
+    return record_ops.status_counts(reconciler(spark, data_dir).records(with_rewrites=False))
 
 
 def vendor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     return analytics.vendor_exposure(r.invoice_records, r.invoice_first)
 
 
 # -- rewrite --------------------------------------------------------------------
 def rewrite_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _r(spark, data_dir).rewrite_requests
+    return reconciler(spark, data_dir).rewrite_requests
 
 
 def rewrite_reply_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _r(spark, data_dir).tables
+    t = reconciler(spark, data_dir).tables
     return rewrite_ops.rewrite_reply_check(t.rewrite_replies, t.payments, t.invoices)
 
 
 def merge_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     return rewrite_ops.merge_rewrites(r.rewrite_requests, r.accepted_replies)
 
 
 def rewrite_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every case's explanation with the offline template rewriter."""
-    return rewrite_ops.rewrite_batches(_r(spark, data_dir).rewrite_requests, rewrite_ops.template_rewriter)
+    return rewrite_ops.rewrite_batches(reconciler(spark, data_dir).rewrite_requests, rewrite_ops.template_rewriter)
 
 
 # -- reports --------------------------------------------------------------------
 def late_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.late_payment(_r(spark, data_dir).linked_payments)
+    return analytics.late_payment(reconciler(spark, data_dir).linked_payments)
 
 
 def late_rate_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.late_rate_by_vendor(_r(spark, data_dir).linked_payments)
+    return analytics.late_rate_by_vendor(reconciler(spark, data_dir).linked_payments)
 
 
 def paid_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     return analytics.paid_to_date(r.invoice_first, r.linked_payments)
 
 
@@ -297,15 +298,15 @@ def overpaid_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def currency_mismatch_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.currency_mismatch_links(_r(spark, data_dir).linked_payments)
+    return analytics.currency_mismatch_links(reconciler(spark, data_dir).linked_payments)
 
 
 def unknown_payer_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.unknown_payer_links(_r(spark, data_dir).linked_payments, _cfg.unknown_payer)
+    return analytics.unknown_payer_links(reconciler(spark, data_dir).linked_payments, _cfg.unknown_payer)
 
 
 def raw_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.raw_balance(_r(spark, data_dir).linked_payments)
+    return analytics.raw_balance(reconciler(spark, data_dir).linked_payments)
 
 
 def invoice_aging(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 1, 31)) -> DataFrame:
@@ -313,41 +314,41 @@ def invoice_aging(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2
 
 
 def monthly_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.monthly_receipts(_r(spark, data_dir).payments_distinct)
+    return analytics.monthly_receipts(reconciler(spark, data_dir).payments_distinct)
 
 
 def vendor_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     return analytics.vendor_payment_summary(r.invoice_first, r.linked_payments)
 
 
 def duplicate_payment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.duplicate_payment_candidates(_r(spark, data_dir).linked_payments)
+    return analytics.duplicate_payment_candidates(reconciler(spark, data_dir).linked_payments)
 
 
 def top_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.top_payers(_r(spark, data_dir).payments_distinct)
+    return analytics.top_payers(reconciler(spark, data_dir).payments_distinct)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.late_arrivals(_r(spark, data_dir).payments_distinct)
+    return analytics.late_arrivals(reconciler(spark, data_dir).payments_distinct)
 
 
 def payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.payment_delay_quantiles(_r(spark, data_dir).linked_payments)
+    return analytics.payment_delay_quantiles(reconciler(spark, data_dir).linked_payments)
 
 
 def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_distinct_payers(_r(spark, data_dir).linked_payments)
+    return analytics.approx_distinct_payers(reconciler(spark, data_dir).linked_payments)
 
 
 # -- exploratory ------------------------------------------------------------------
 def reference_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exploratory.reference_profile(_r(spark, data_dir).tables.payments, _cfg.id_digits)
+    return exploratory.reference_profile(reconciler(spark, data_dir).tables.payments, _cfg.id_digits)
 
 
 def extract_ids_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exploratory.extract_ids_lenient(_r(spark, data_dir).tables.payments, _cfg.id_digits)
+    return exploratory.extract_ids_lenient(reconciler(spark, data_dir).tables.payments, _cfg.id_digits)
 
 
 def _invoice_centric(r: Reconciler) -> DataFrame:
@@ -355,7 +356,7 @@ def _invoice_centric(r: Reconciler) -> DataFrame:
 
 
 def invoice_centric_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _invoice_centric(_r(spark, data_dir)).select(
+    return _invoice_centric(reconciler(spark, data_dir)).select(
         "invoice_id", "payment_id", "payer_name", "paid_currency", "paid_amount", "payment_date", "is_late"
     )
 
@@ -367,18 +368,18 @@ def _fanout_rows(r: Reconciler) -> DataFrame:
 
 
 def notes_fanout_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fanout_rows(_r(spark, data_dir)).select(
+    return _fanout_rows(reconciler(spark, data_dir)).select(
         "invoice_id", "payment_id", "payer_name", "paid_currency", "paid_amount", "note_text", "note_source", "evidence"
     )
 
 
 def classify_exploratory(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = exploratory.classify_exploratory(_fanout_rows(_r(spark, data_dir)))
+    rows = exploratory.classify_exploratory(_fanout_rows(reconciler(spark, data_dir)))
     return rows.select("invoice_id", "payment_id", "evidence", "status")
 
 
 def append_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     return exploratory.append_orphans(_invoice_centric(r), r.payments_distinct)
 
 
@@ -386,7 +387,7 @@ def append_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     from remitmatch.operators.review import review_agreement as agreement
 
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     return agreement(r.links, r.tables.review_decisions)
 
 
@@ -404,7 +405,7 @@ def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned probability that each linked payment's link is right."""
     from remitmatch.operators import review
 
-    model, features, _ = _link_model(_r(spark, data_dir))
+    model, features, _ = _link_model(reconciler(spark, data_dir))
     return review.score(model, features).select("seq", "payment_id", "invoice_id", "p_accept")
 
 
@@ -412,7 +413,7 @@ def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of the learned link score beside the rule confidence."""
     from remitmatch.operators import review
 
-    model, _, data = _link_model(_r(spark, data_dir))
+    model, _, data = _link_model(reconciler(spark, data_dir))
     return review.calibration_report(review.score(model, data.where(F.col("_hold"))))
 
 
@@ -425,7 +426,7 @@ def payer_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     from remitmatch.operators.candidates import orphan_candidates as suggest
 
-    r = _r(spark, data_dir)
+    r = reconciler(spark, data_dir)
     orphans = r.links.where(F.col("invoice_id").isNull())
     unpaid = r.invoice_first.join(r.linked_invoice_ids, "invoice_id", "left_anti")
     return suggest(orphans, unpaid)

@@ -70,7 +70,7 @@ def test_alias_clusters_match_union_find(spark, small):
 
 
 def test_delay_quantiles_within_rank_error(spark, medium):
-    r = jobs._r(spark, medium)
+    r = jobs.reconciler(spark, medium)
     linked = r.linked_payments.where(F.col("payment_date").isNotNull())
     values = defaultdict(list)
     for x in linked.select("invoice_currency", F.datediff("payment_date", "invoice_date").alias("d")).collect():
@@ -89,7 +89,7 @@ def test_delay_quantiles_within_rank_error(spark, medium):
 
 
 def test_distinct_payers_estimate(spark, medium):
-    r = jobs._r(spark, medium)
+    r = jobs.reconciler(spark, medium)
     exact = {
         x.vendor: x.n
         for x in r.linked_payments.where(F.col("payer_name").isNotNull())
