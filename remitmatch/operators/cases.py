@@ -90,7 +90,7 @@ def payment_cases(links: DataFrame, invoices: DataFrame) -> DataFrame:
     inv = invoices.withColumnRenamed("invoice_id", "_inv_id")
     joined = pay.join(inv, F.col("_k") == F.col("_inv_id"), "left")
     cases = joined.select(*PAYMENT_SIDE, F.col("_inv_id").alias("invoice_id"), "link_by", *INVOICE_SIDE)
-    return cases.withColumn("evidence", evidence()).withColumn("is_late", late_flag())
+    return cases.withColumns({"evidence": evidence(), "is_late": late_flag()})
 
 
 def unpaid_cases(invoices: DataFrame, paid_ids: DataFrame, payment_schema: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def unpaid_cases(invoices: DataFrame, paid_ids: DataFrame, payment_schema: DataF
         F.lit(None).cast("string").alias("link_by"),
         *INVOICE_SIDE,
     )
-    return cases.withColumn("evidence", evidence()).withColumn("is_late", late_flag())
+    return cases.withColumns({"evidence": evidence(), "is_late": late_flag()})
 
 
 def build_cases(links: DataFrame, invoices: DataFrame, paid_ids: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from remitmatch.functions.text import invoice_ref, po_ref, spread_null_key
 def with_references(payments: DataFrame, text_col: str = "reference", config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add ``invoice_ref`` and ``po_ref`` extracted from ``text_col``."""
     text = F.col(text_col)
-    return payments.withColumn("invoice_ref", invoice_ref(text, config.id_digits)).withColumn(
-        "po_ref", po_ref(text, config.po_digits)
+    return payments.withColumns(
+        {"invoice_ref": invoice_ref(text, config.id_digits), "po_ref": po_ref(text, config.po_digits)}
     )
 
 

@@ -21,18 +21,9 @@ NOTE_STRUCT = ("text", "source", "seq")
 def route_notes(notes: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add ``scope`` (invoice, po or vendor) and ``route_key`` to every note."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    inv = invoice_ref(text, config.id_digits)
-    po = po_ref(text, config.po_digits)
-    return (
-        notes.withColumn("_inv", inv)
-        .withColumn("_po", po)
-        .withColumn(
-            "scope",
-            F.when(F.col("_inv").isNotNull(), "invoice").when(F.col("_po").isNotNull(), "po").otherwise("vendor"),
-        )
-        .withColumn("route_key", F.coalesce("_inv", "_po"))
-        .drop("_inv", "_po")
-    )
+    found = notes.withColumns({"_inv": invoice_ref(text, config.id_digits), "_po": po_ref(text, config.po_digits)})
+    scope = F.when(F.col("_inv").isNotNull(), "invoice").when(F.col("_po").isNotNull(), "po").otherwise("vendor")
+    return found.select(*notes.columns, scope.alias("scope"), F.coalesce("_inv", "_po").alias("route_key"))
 
 
 def last_note_per_key(routed: DataFrame, scope: str | None = None) -> DataFrame:
