@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 
 from remitmatch.functions.shipping import ship_with_tasks
 from remitmatch.llm.linear import fit_logistic, in_sample, ngram_counts, unit_vector, vectors_of
+from remitmatch.llm.tables import sized
+from remitmatch.session import materialize
 
 ship_with_tasks(__name__)
 
@@ -147,20 +149,16 @@ def train_quality_model(docs: DataFrame, text: str = "text", key: str = "doc_id"
     The scorer learns from about ``sample`` documents, chosen by a hash of
     ``key``, half of them from patterns judged good and half from the rest.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(text).alias("text"), F.col(key).alias("key"))
-    patterns = {r["votes"]: r["count"] for r in rows.select(_votes("text").alias("votes")).groupBy("votes").count().collect()}
+    voted, _ = materialize(rows.select("key", _votes("text").alias("votes")), spark, "votes")
+    patterns = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}
     good = posteriors(patterns)
-    if not good:
-        return QualityModel(None, good)
-    total = {side: sum(patterns[p] for p in good if (good[p] >= 0.5) == side) for side in (True, False)}
     accepted = [p for p in good if good[p] >= 0.5]
-    likely = rows.where(F.col("key").isNotNull() & (F.trim("text") != "")).where(
-        in_sample(F.col("key"), min(1.0, sample / 2 / max(1, min(total[True], total[False] or total[True]))), seed))
-    likely = likely.select("key", "text", _votes("text").alias("votes")).where("votes >= 0")
-    share = {side: sample / 2 / max(1, total[side]) for side in total}
-    chosen = likely.where(in_sample(
-        F.col("key"), F.when(F.col("votes").isin(accepted), share[True]).otherwise(share[False]), seed))
-    found = chosen.select("votes", _packed_features("text").alias("x")).collect()
+    total = {side: sum(patterns[p] for p in good if (good[p] >= 0.5) == side) for side in (True, False)}
+    share = F.when(F.col("votes").isin(accepted), min(1.0, sample / 2 / max(1, total[True]))).otherwise(min(1.0, sample / 2 / max(1, total[False])))
+    chosen, _ = materialize(voted.where("votes >= 0 and key is not null").where(in_sample(F.col("key"), share, seed)), spark, "chosen")
+    found = rows.join(sized(chosen), "key").select("votes", _packed_features("text").alias("x")).collect()
     if not found:
         return QualityModel(None, good)
     target = np.array([good[r["votes"]] for r in found])
