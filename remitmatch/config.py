@@ -21,7 +21,7 @@ STATUSES = (MATCHED, PARTIAL, NEEDS_REVIEW, SUSPICIOUS, UNMATCHED)
 # pattern is found (case-insensitive) gives the status.
 TEXT_RULES = (
     (SUSPICIOUS, r"twice|duplicate|same payment|accidentally"),
-    (NEEDS_REVIEW, r"verify|manually review|\bEUR\b|mismatch"),
+    (NEEDS_REVIEW, r"verify|manually review|(?<![\p{L}\p{Nd}_])EUR(?![\p{L}\p{Nd}_])|mismatch"),
     (PARTIAL, r"partial|remaining balance|installment"),
     (MATCHED, r"confirmed|discount|payment applied|invoice.*paid"),
 )
@@ -35,7 +35,7 @@ EXPLORATORY_RULES = (
 )
 
 # A note that matches this pattern is quoted as the reason for a review.
-NOTE_POLICY_PATTERN = r"verify|manually review|review before|\bEUR\b"
+NOTE_POLICY_PATTERN = r"verify|manually review|review before|(?<![\p{L}\p{Nd}_])EUR(?![\p{L}\p{Nd}_])"
 
 # Status to the operator's next action.
 ACTIONS = {

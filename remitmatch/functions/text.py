@@ -2,8 +2,9 @@
 
 Java regular expressions differ from Python's in a few defaults, so the
 patterns spell out what they mean: ``[0-9]`` for ASCII digits, ``WS`` for the
-full Unicode white-space set, and ``\\b`` relies on Java's Unicode-aware word
-boundary (a letter or digit of any script, or underscore, is a word character).
+full Unicode white-space set, and ``BEFORE`` and ``AFTER`` for a word's edges, where a letter or
+digit of any script, or underscore, is part of a word. Java's own ``\\b`` means
+that only in some versions.
 """
 
 from __future__ import annotations
@@ -16,15 +17,19 @@ from pyspark.sql import functions as F
 WS = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]"
 NON_WS = r"[^\s\p{Z}\x{85}\x{1C}-\x{1F}]"
 
+WORD = r"[\p{L}\p{Nd}_]"
+# Before the first, or after the last, character of a word.
+BEFORE, AFTER = rf"(?<!{WORD})", rf"(?!{WORD})"
+
 
 def invoice_id_pattern(digits: int = 8) -> str:
     """Primary invoice spelling: INV, optional hyphen, exactly ``digits`` digits."""
-    return rf"(?i)\bINV-?([0-9]{{{digits}}})\b"
+    return rf"(?i){BEFORE}INV-?([0-9]{{{digits}}}){AFTER}"
 
 
 def invoice_word_pattern(digits: int = 8) -> str:
     """Fallback spelling: the word invoice, white space, ``digits`` digits."""
-    return rf"(?i)\binvoice{WS}+([0-9]{{{digits}}})\b"
+    return rf"(?i){BEFORE}invoice{WS}+([0-9]{{{digits}}}){AFTER}"
 
 
 def po_pattern(digits: int = 8) -> str:
@@ -52,7 +57,7 @@ def invoice_ref(text: Column, digits: int = 8) -> Column:
 
 def invoice_ref_form(text: Column, digits: int = 8) -> Column:
     """Which spelling :func:`invoice_ref` used: dashed, undashed, word, or null."""
-    primary = rf"(?i)\bINV(-?)[0-9]{{{digits}}}\b"
+    primary = rf"(?i){BEFORE}INV(-?)[0-9]{{{digits}}}{AFTER}"
     found_primary = F.regexp_extract(text, primary, 0) != ""
     hyphen = F.regexp_extract(text, primary, 1) == "-"
     found_word = F.regexp_extract(text, invoice_word_pattern(digits), 0) != ""

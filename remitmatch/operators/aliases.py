@@ -25,10 +25,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    both = both.distinct().checkpoint()
     labels = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")).select(
         "node", F.least("node", "m").alias("label")
     ).checkpoint()
+    both = both.where(F.col("src") != F.col("dst"))
     for _ in range(max_rounds):
         neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"

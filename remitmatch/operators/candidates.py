@@ -1,51 +1,47 @@
 """Suggestions for orphan payments: the unpaid invoice a payment most likely
-meant, found by exact amount and currency, preferring one whose vendor's first
-word matches the payer's.
+meant, found by exact amount and currency and the most similar vendor name.
 
-Blocking keys are pre-aggregated on the invoice side (the earliest unpaid
-invoice per key) before the join, so each orphan meets at most one invoice
-per key and no key, however common its amount, produces pairs.
+Invoices are first reduced to the earliest one for each currency, amount and
+vendor, which loses no vendor. Payments meet those whose vendor shares a word
+with the payer's name, so a common amount alone makes no pairs. Each distinct
+pair of names is scored once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmatch.functions.similarity import name_similarity
-from remitmatch.functions.text import first_token
+from remitmatch.functions.text import WS
 
 
-def orphan_candidates(orphans: DataFrame, unpaid: DataFrame) -> DataFrame:
-    """One row per orphan payment with its suggested invoice (or null).
+def _name_words(name: Column) -> Column:
+    return F.array_distinct(F.filter(F.split(F.lower(name), WS + "+"), lambda w: w != ""))
+
+
+def orphan_candidates(orphans: DataFrame, unpaid: DataFrame, min_similarity: float = 0.6) -> DataFrame:
+    """One row per orphan payment with its suggested invoice, vendor and their
+    similarity; all three are null when no name is close.
 
     ``orphans``: seq, payment_id, payer_name, currency, amount.
-    ``unpaid``: invoice_id, vendor, currency, amount, seq.
+    ``unpaid``: invoice_id, vendor, currency, amount, seq. Of equally similar
+    vendors the earliest invoice wins.
     """
-    inv = unpaid.where(F.col("amount").isNotNull() & F.col("currency").isNotNull()).withColumn(
-        "token", first_token(F.col("vendor"))
-    )
-    by_name = (
-        inv.where(F.col("token").isNotNull())
-        .groupBy("currency", "amount", "token")
-        .agg(F.min_by(F.struct("invoice_id", "vendor"), F.col("seq")).alias("by_name"))
-    )
-    by_amount = inv.groupBy("currency", "amount").agg(
-        F.min_by(F.struct("invoice_id", "vendor"), F.col("seq")).alias("by_amount")
-    )
-    pay = orphans.withColumn("token", first_token(F.col("payer_name")))
-    j = pay.join(by_name, ["currency", "amount", "token"], "left").join(by_amount, ["currency", "amount"], "left")
-    pick = F.coalesce("by_name", "by_amount")
-    out = j.select(
-        F.col("seq").alias("payment_seq"),
-        "payment_id",
-        "payer_name",
-        "currency",
-        "amount",
-        pick["invoice_id"].alias("invoice_id"),
-        pick["vendor"].alias("vendor"),
-        F.when(F.col("by_name").isNotNull(), "amount_and_name")
-        .when(F.col("by_amount").isNotNull(), "amount")
-        .alias("match_basis"),
+    invoices = (
+        unpaid.where(F.col("amount").isNotNull() & F.col("currency").isNotNull() & F.col("vendor").isNotNull())
+        .groupBy("currency", "amount", "vendor")
+        .agg(F.min(F.struct(F.col("seq").alias("invoice_seq"), "invoice_id")).alias("invoice"))
     )
-    return out.withColumn("similarity", name_similarity(F.col("vendor"), F.col("payer_name")))
+    keyed_invoices = invoices.withColumn("word", F.explode(_name_words(F.col("vendor"))))
+    keyed_payments = orphans.where(F.col("amount").isNotNull() & F.col("currency").isNotNull()).select(
+        "seq", "payer_name", "currency", "amount", F.explode(_name_words(F.col("payer_name"))).alias("word"))
+    pairs = keyed_payments.join(keyed_invoices, ["currency", "amount", "word"]).select("seq", "payer_name", "vendor", "invoice").distinct()
+    names = pairs.select("vendor", "payer_name").distinct()
+    scored = names.withColumn("similarity", name_similarity(F.col("vendor"), F.col("payer_name"))).where(F.col("similarity") >= min_similarity)
+    best = pairs.join(scored, ["vendor", "payer_name"]).groupBy("seq").agg(
+        F.min(F.struct((-F.col("similarity")).alias("rank"), "invoice", "vendor")).alias("best"))
+    return orphans.join(best, "seq", "left").select(
+        F.col("seq").alias("payment_seq"), "payment_id", "payer_name", "currency", "amount",
+        F.col("best.invoice.invoice_id").alias("invoice_id"), F.col("best.vendor").alias("vendor"),
+        (-F.col("best.rank")).alias("similarity"))

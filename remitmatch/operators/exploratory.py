@@ -134,9 +134,19 @@ def classify_exploratory(rows: DataFrame) -> DataFrame:
     return rows.withColumn("status", case_status(rules=EXPLORATORY_RULES, guard_missing_side=False))
 
 
-def append_orphans(matched: DataFrame, payments_distinct: DataFrame) -> DataFrame:
-    """Payments the invoice-centric join never claimed, as Unmatched rows."""
-    claimed = matched.where(F.col("payment_id").isNotNull()).select("payment_id").distinct()
+def append_orphans(invoices_distinct: DataFrame, payments_distinct: DataFrame, digits: int = 8) -> DataFrame:
+    """Payments the invoice-centric join never claims, as Unmatched rows.
+
+    Claimed are the payments that name a known invoice, and those that name the
+    PO of an invoice which no payment names.
+    """
+    ids = lenient_ids(F.col("reference"), digits)
+    named = payments_distinct.select("payment_id", ids["invoice_ref"].alias("invoice_id"), ids["po_ref"].alias("po_number"))
+    invoices = invoices_distinct.select("invoice_id", "po_number")
+    by_id = named.where(F.col("invoice_id").isNotNull()).join(invoices, "invoice_id", "left_semi")
+    open_pos = invoices.where(F.col("po_number").isNotNull()).join(by_id, "invoice_id", "left_anti")
+    by_po = named.where(F.col("po_number").isNotNull()).join(open_pos, "po_number", "left_semi")
+    claimed = by_id.select("payment_id").union(by_po.select("payment_id")).distinct()
     return payments_distinct.join(claimed, "payment_id", "left_anti").select(
         "payment_id",
         "payer_name",

@@ -33,59 +33,37 @@ def last_note_per_key(routed: DataFrame, scope: str | None = None) -> DataFrame:
     return keyed.groupBy("scope", "route_key").agg(F.max_by(F.struct(*NOTE_STRUCT), F.col("seq")).alias("note"))
 
 
-def vendor_token_matches(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Pairs (token, seq) where the lower-cased note text contains the token.
-
-    A token has no white space, so each occurrence lies inside one
-    white-space-delimited word of the note. The substring test therefore runs
-    over the distinct words of all notes rather than over every note: each
-    distinct word is expanded into its suffixes, and a token is a substring of
-    the word exactly when it is a prefix of one of them. Suffixes and tokens
-    meet in an equi join on their first (up to) three characters and the
-    prefix is then checked, so no pair of notes and vendors is ever enumerated.
-    Suffixes are cut to the longest token's length (a scalar subquery), so a
-    long unbroken string in a note costs rows linear in its length.
+def first_vendor_note(routed: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per token, the vendor-level note with the lowest seq whose lower-cased
+    text contains it.
+
+    A token has no white space, so it lies inside one word of the note. Each
+    distinct word is kept with the first note that holds it and cut into all
+    pieces of the lengths that tokens have; pieces and tokens then meet in an
+    equi join. No pair of notes and vendors is ever enumerated.
     """
+    candidates = routed.where((F.col("scope") == "vendor") & F.col("text").isNotNull())
     words = (
         candidates.select("seq", F.explode(F.split(F.lower("text"), WS + "+")).alias("word"))
         .where(F.col("word") != "")
-        .distinct()
-    )
-    longest = tokens.agg(F.max(F.length("token"))).scalar()
-    suffix = F.col("word").substr(F.col("p"), longest)
-    suffixes = (
-        words.select("word")
-        .distinct()
-        .select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("p"))
-        .select("word", suffix.alias("suffix"))
-        .select(
-            "word",
-            "suffix",
-            F.explode(
-                F.array_distinct(
-                    F.array(*[F.col("suffix").substr(F.lit(1), F.lit(k)) for k in (1, 2, 3)])
-                )
-            ).alias("_key"),
-        )
-    )
-    keyed_tokens = tokens.select("token", F.col("token").substr(F.lit(1), F.lit(3)).alias("_key"))
-    word_tokens = (
-        suffixes.join(keyed_tokens, "_key").where(F.col("suffix").startswith(F.col("token"))).select("word", "token")
-    )
-    return words.join(word_tokens, "word").select("token", "seq")
-
-
-def first_vendor_note(routed: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Per token, the vendor-level note with the lowest seq that contains it."""
-    candidates = routed.where((F.col("scope") == "vendor") & F.col("text").isNotNull())
-    first_seq = vendor_token_matches(candidates.select("seq", "text"), tokens).groupBy("token").agg(
-        F.min("seq").alias("seq")
+        .groupBy("word")
+        .agg(F.min("seq").alias("seq"))
     )
+    lengths = tokens.agg(F.collect_set(F.length("token"))).scalar()
+    cuts = words.select("seq", "word", F.explode(lengths).alias("n")).where(F.length("word") >= F.col("n"))
+    pieces = cuts.select("seq", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("word") - F.col("n") + 1), lambda at: F.substring("word", at, F.col("n")))).alias("token"))
+    first_seq = pieces.groupBy("token").agg(F.min("seq").alias("seq")).join(tokens, "token")
     return first_seq.join(candidates.select(*NOTE_STRUCT), "seq").select(
         "token", F.struct(*NOTE_STRUCT).alias("note")
     )
 
 
+def vendor_tokens(invoices: DataFrame) -> DataFrame:
+    """Distinct first words of the vendors' names."""
+    return invoices.select(first_token(F.col("vendor")).alias("token")).where(F.col("token").isNotNull()).distinct()
+
+
 def note_candidates(invoice_first: DataFrame, routed: DataFrame) -> DataFrame:
     """Every distinct invoice (all its columns) with its three candidate notes.
 
@@ -99,8 +77,7 @@ def note_candidates(invoice_first: DataFrame, routed: DataFrame) -> DataFrame:
         F.col("route_key").alias("invoice_id"), F.col("note").alias("by_invoice")
     )
     by_po = last.where(F.col("scope") == "po").select(F.col("route_key").alias("_po"), F.col("note").alias("by_po"))
-    tokens = base.select(F.col("vendor_token").alias("token")).where(F.col("token").isNotNull()).distinct()
-    by_vendor = first_vendor_note(routed, tokens).select(F.col("token").alias("_tok"), F.col("note").alias("by_vendor"))
+    by_vendor = first_vendor_note(routed, vendor_tokens(invoice_first)).select(F.col("token").alias("_tok"), F.col("note").alias("by_vendor"))
     return (
         base.join(by_inv, "invoice_id", "left")
         .join(by_po, F.col("po_number") == F.col("_po"), "left")
@@ -128,10 +105,3 @@ def attach_notes(candidates: DataFrame) -> DataFrame:
         note["source"].alias("note_source"),
         note["scope"].alias("note_scope"),
     )
-
-
-def notes_corpus(notes: DataFrame) -> DataFrame:
-    """Per source (null is its own group), all note texts in file order joined
-    by one space; a null text counts as empty."""
-    ordered = F.array_sort(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("t"))))
-    return notes.groupBy("source").agg(F.array_join(F.transform(ordered, lambda x: x["t"]), " ").alias("corpus"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remitmatch.config import DEFAULT_CONFIG, UNMATCHED, ReconConfig
 from remitmatch.functions.money import mean_of_hundredths
 from remitmatch.functions.rules import action_for
-from remitmatch.operators.explain import NO_PAYMENT
+from remitmatch.operators.explain import NO_PAYMENT, orphan_explanation
 
 RECORD_COLUMNS = [
     "invoice_id",
@@ -81,18 +81,47 @@ def apply_rewrites(records: DataFrame, accepted: DataFrame) -> DataFrame:
     ).drop("_rw")
 
 
-def review_summary(records: DataFrame) -> DataFrame:
-    """Operator view: the record fields without the explanation, plus the total
-    record count on every row (a scalar subquery evaluated once)."""
-    total = records.agg(F.count(F.lit(1))).scalar()
+def payment_outcomes(cases: DataFrame) -> DataFrame:
+    """Status, balance and number of payments of each record, without building
+    its id list, confidence or explanation. Same groups as :func:`payment_records`."""
+    group = F.coalesce(F.col("invoice_id"), F.concat(F.lit("\u0000"), F.col("payment_seq").cast("string")))
+    first = F.min_by(F.struct("invoice_id", "status", "remaining_balance"), F.col("payment_seq"))
+    return cases.groupBy(group.alias("_g")).agg(first.alias("_f"), F.count(F.lit(1)).alias("payment_count")).select("_f.*", "payment_count")
+
+
+def unpaid_outcomes(invoices: DataFrame, paid_ids: DataFrame) -> DataFrame:
+    """:func:`payment_outcomes` of the invoices whose id is not among ``paid_ids``."""
+    return invoices.join(paid_ids, "invoice_id", "left_anti").select(
+        "invoice_id", F.lit(UNMATCHED).alias("status"), F.lit(None).cast("decimal(18,2)").alias("remaining_balance"),
+        F.lit(0).cast("long").alias("payment_count"))
+
+
+def orphan_records(orphans: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One record per payment that reaches no invoice."""
+    cases = orphans.withColumnsRenamed({"seq": "payment_seq", "currency": "paid_currency", "amount": "paid_amount"})
+    return cases.select(
+        "payment_seq",
+        F.lit(None).cast("string").alias("invoice_id"),
+        F.array("payment_id").alias("matched_payment_ids"),
+        F.lit(UNMATCHED).alias("status"),
+        F.lit(config.unlinked_confidence).cast("double").alias("confidence"),
+        F.lit(None).cast("decimal(18,2)").alias("remaining_balance"),
+        action_for(F.lit(UNMATCHED), config.actions).alias("suggested_action"),
+        orphan_explanation().alias("explanation"),
+    )
+
+
+def review_summary(records: DataFrame, total: F.Column) -> DataFrame:
+    """Operator view: the record fields without the explanation, plus the
+    ``total`` record count on every row."""
     return records.select(*RECORD_COLUMNS[:-1], total.alias("record_count"))
 
 
-def status_counts(records: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+def status_counts(outcomes: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per status: its action, records, listed payments and summed balance."""
-    return records.groupBy("status").agg(
+    return outcomes.groupBy("status").agg(
         action_for(F.col("status"), config.actions).alias("suggested_action"),
         F.count(F.lit(1)).alias("record_count"),
-        F.sum(F.size("matched_payment_ids")).cast("long").alias("payment_count"),
+        F.sum("payment_count").cast("long").alias("payment_count"),
         F.coalesce(F.sum("remaining_balance"), F.lit(0)).cast("decimal(18,2)").alias("balance_total"),
     )

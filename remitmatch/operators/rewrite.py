@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -79,8 +80,13 @@ def rewrite_reply_check(replies: DataFrame, payments: DataFrame, invoices: DataF
     return accepted_replies(replies).join(known_keys(payments, invoices), "key", "left_semi")
 
 
-def merge_rewrites(requests: DataFrame, accepted: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Attach accepted rewrites to requests by key; fall back to the rule reason."""
+def merge_rewrites(requests: DataFrame, accepted: DataFrame | None, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Attach accepted rewrites to requests by key; fall back to the rule reason.
+
+    ``accepted`` is None when no rewriter ran.
+    """
+    if accepted is None:
+        accepted = requests.limit(0).select("key", F.col("rule_reason").alias("explanation"))
     rw = accepted.select("key", F.col("explanation").alias("_rw"))
     return requests.join(rw, "key", "left").select(
         "payment_seq",
@@ -97,7 +103,7 @@ Rewriter = Callable[[list[dict]], list[dict]]
 
 
 def _check_reply(reply, batch_keys: set) -> list[tuple[str, str]] | None:
-    """Validate a rewriter reply; None when its shape is wrong."""
+    """Validate a rewriter reply; None when its shape is wrong. Keys that were not asked for are ignored."""
     if isinstance(reply, str):
         try:
             reply = json.loads(reply)
@@ -112,9 +118,10 @@ def _check_reply(reply, batch_keys: set) -> list[tuple[str, str]] | None:
         if not isinstance(item, dict):
             return None
         key, text = item.get("key"), item.get("explanation")
-        if not isinstance(key, str) or not isinstance(text, str) or key not in batch_keys:
+        if not isinstance(key, str) or not isinstance(text, str):
             return None
-        items.append((key, text))
+        if key in batch_keys:
+            items.append((key, text))
     return items
 
 
@@ -133,6 +140,7 @@ def rewrite_batches(requests: DataFrame, rewriter: Rewriter, batch_size: int = D
     cols = ["key", "flag", "rule_reason", "note_text"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = count()
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -141,7 +149,7 @@ def rewrite_batches(requests: DataFrame, rewriter: Rewriter, batch_size: int = D
             out = []
             for start in range(0, len(rows), batch_size):
                 chunk = rows[start:start + batch_size]
-                batch_id = (part << 32) | (start // batch_size)
+                batch_id = (part << 32) | next(number)
                 try:
                     items = _check_reply(rewriter(chunk), {r["key"] for r in chunk})
                     status = "ok" if items is not None else "error"

@@ -8,6 +8,7 @@ operators to the inputs and select the published columns.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from remitmatch.operators.linking import link_payments
 from remitmatch.plans.reconcile import Reconciler
 
 _cfg = DEFAULT_CONFIG
+log = logging.getLogger(__name__)
 
 
 def reconciler(spark: SparkSession, data_dir: str) -> Reconciler:
@@ -136,16 +138,18 @@ def payments_per_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- notes ----------------------------------------------------------------------
 def notes_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = reconciler(spark, data_dir).note_candidates
-    return c.where(F.col("by_invoice").isNotNull()).select(
-        "invoice_id", F.col("by_invoice.text").alias("note_text"), F.col("by_invoice.source").alias("note_source")
+    r = reconciler(spark, data_dir)
+    notes = note_ops.last_note_per_key(r.routed_notes, "invoice").withColumnRenamed("route_key", "invoice_id")
+    return r.invoice_first.select("invoice_id").join(notes, "invoice_id").select(
+        "invoice_id", F.col("note.text").alias("note_text"), F.col("note.source").alias("note_source")
     )
 
 
 def notes_by_po(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = reconciler(spark, data_dir).note_candidates
-    return c.where(F.col("by_po").isNotNull()).select(
-        "invoice_id", "po_number", F.col("by_po.text").alias("note_text"), F.col("by_po.source").alias("note_source")
+    r = reconciler(spark, data_dir)
+    notes = note_ops.last_note_per_key(r.routed_notes, "po").withColumnRenamed("route_key", "po_number")
+    return r.invoice_first.select("invoice_id", "po_number").join(notes, "po_number").select(
+        "invoice_id", "po_number", F.col("note.text").alias("note_text"), F.col("note.source").alias("note_source")
     )
 
 
@@ -169,7 +173,7 @@ def dropped_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = r.routed_notes
     ids = r.invoice_first.select(F.col("invoice_id").alias("_k"))
     pos = r.tables.invoices.where(F.col("po_number").isNotNull()).select(F.col("po_number").alias("_k")).distinct()
-    chosen = r.note_candidates.where(F.col("by_vendor").isNotNull()).select(F.col("by_vendor.seq").alias("seq")).distinct()
+    chosen = note_ops.first_vendor_note(routed, note_ops.vendor_tokens(r.invoice_first)).select("note.seq").distinct()
     inv = routed.where(F.col("scope") == "invoice").join(ids, F.col("route_key") == F.col("_k"), "left_anti")
     po = routed.where(F.col("scope") == "po").join(pos, F.col("route_key") == F.col("_k"), "left_anti")
     ven = routed.where(F.col("scope") == "vendor").join(chosen, "seq", "left_anti")
@@ -180,10 +184,6 @@ def dropped_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def notes_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return note_ops.notes_corpus(reconciler(spark, data_dir).tables.notes)
-
-
 # -- cases, classification, scoring -------------------------------------------
 def build_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciler(spark, data_dir).cases.select(*CASE_COLUMNS)
@@ -209,7 +209,7 @@ def remaining_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconciler(spark, data_dir).classified.select("payment_seq", "invoice_id", "confidence")
+    return reconciler(spark, data_dir).confidences
 
 
 def explain_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,16 +247,17 @@ def reconciliation_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return record_ops.review_summary(reconciler(spark, data_dir).records(with_rewrites=False))
+    r = reconciler(spark, data_dir)
+    return record_ops.review_summary(r.records(with_rewrites=False), r.record_count)
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return record_ops.status_counts(reconciler(spark, data_dir).records(with_rewrites=False))
+    return record_ops.status_counts(reconciler(spark, data_dir).outcomes)
 
 
 def vendor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     r = reconciler(spark, data_dir)
-    return analytics.vendor_exposure(r.invoice_records, r.invoice_first)
+    return analytics.vendor_exposure(r.outcomes.where(F.col("invoice_id").isNotNull()), r.invoice_first)
 
 
 # -- rewrite --------------------------------------------------------------------
@@ -380,7 +381,7 @@ def classify_exploratory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     r = reconciler(spark, data_dir)
-    return exploratory.append_orphans(_invoice_centric(r), r.payments_distinct)
+    return exploratory.append_orphans(r.invoices_distinct, r.payments_distinct)
 
 
 # -- reviewer verdicts, aliases and suggestions ----------------------------------
@@ -402,10 +403,15 @@ def _link_model(r: Reconciler):
 
 
 def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learned probability that each linked payment's link is right."""
+    """Learned probability that each linked payment's link is right.
+
+    The held-out error of the same fit is logged beside that of the rule confidence.
+    """
     from remitmatch.operators import review
 
-    model, features, _ = _link_model(reconciler(spark, data_dir))
+    model, features, data = _link_model(reconciler(spark, data_dir))
+    error = review.calibration_report(review.score(model, data.where(F.col("_hold")))).first()
+    log.info("mean squared error on %s held-out cases: learned %s, rules %s", *error)
     return review.score(model, features).select("seq", "payment_id", "invoice_id", "p_accept")
 
 

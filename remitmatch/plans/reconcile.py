@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmatch.config import DEFAULT_CONFIG, ReconConfig
@@ -157,7 +157,31 @@ class Reconciler:
 
     @cached_property
     def orphan_records(self) -> DataFrame:
-        return self.payment_records.where(F.col("invoice_id").isNull())
+        return record_ops.orphan_records(self.links.where(F.col("invoice_id").isNull()), self.config)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Status, balance and number of payments of every record, without Python work or texts."""
+        cases = self.payment_cases.withColumn("status", case_status(self.config)).withColumn("remaining_balance", remaining_balance())
+        unpaid = record_ops.unpaid_outcomes(self.invoice_first.select("invoice_id"), self.linked_invoice_ids)
+        return record_ops.payment_outcomes(cases).unionByName(unpaid)
+
+    @cached_property
+    def record_count(self) -> Column:
+        """Number of records as a scalar: distinct invoices plus orphan payments."""
+        orphans = self.links.where(F.col("invoice_id").isNull())
+        rows = self.invoice_first.select(F.lit(1).alias("n")).union(orphans.select(F.lit(1)))
+        return rows.agg(F.count("n")).scalar()
+
+    @cached_property
+    def confidences(self) -> DataFrame:
+        """Confidence of every case, from invoices and payments alone."""
+        scored = self.linked_payments.withColumn("similarity", name_similarity(F.col("vendor"), F.col("payer_name")))
+        linked = scored.select(F.col("seq").alias("payment_seq"), "invoice_id", match_confidence(config=self.config).alias("confidence"))
+        low = F.lit(self.config.unlinked_confidence).cast("double").alias("confidence")
+        orphans = self.links.where(F.col("invoice_id").isNull()).select(F.col("seq").alias("payment_seq"), "invoice_id", low)
+        unpaid = self.invoice_first.join(self.linked_invoice_ids, "invoice_id", "left_anti").select("invoice_id", low)
+        return linked.unionByName(orphans).unionByName(unpaid, allowMissingColumns=True)
 
     @cached_property
     def accepted_replies(self) -> DataFrame | None:

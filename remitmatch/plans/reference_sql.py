@@ -234,7 +234,7 @@ UNION ALL SELECT seq, 'no_vendor', text FROM rn2
 EVIDENCE_TEXT_SQL = _with(_BASE, _NOTES) + f"""SELECT p.seq, p.payment_id,
   coalesce(p.reference, '') || coalesce(ni.text, '') AS evidence
 FROM payments p LEFT JOIN ni ON ni.route_key = {_invoice_ref('p.reference')}"""
-NOTES_CORPUS_SQL = """SELECT source, string_agg(coalesce(text, ''), ' ' ORDER BY seq) AS corpus FROM notes GROUP BY source"""
+
 BUILD_CASES_SQL = _with(_BASE, _NOTES, _CASES) + """SELECT payment_seq, invoice_id, vendor, po_number, due_date,
   invoice_currency, invoice_amount, payment_id, payment_date, payer_name, reference, paid_currency, paid_amount,
   note_text, note_source, evidence, is_late FROM cases2"""

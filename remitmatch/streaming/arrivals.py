@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remitmatch.operators.dedup import dedup_rows
-from remitmatch.plans.keyed_table import table_exists
+from remitmatch.plans.keyed_table import folder_exists, table_exists
 from remitmatch.sources.tables import PAYMENT_COLUMNS, PAYMENT_SCHEMA
 
 STREAM_SCHEMA = T.StructType(list(PAYMENT_SCHEMA.fields) + [T.StructField("seq", T.LongType())])
@@ -46,6 +46,12 @@ def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def read_batch_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows written by :func:`write_batch_output`, none if no batch had any."""
+    full = f"{schema}, batch_id long"
+    return spark.read.schema(full).parquet(path) if folder_exists(spark, path) else spark.createDataFrame([], full)
+
+
 def new_distinct_rows(spark: SparkSession, batch: DataFrame, batch_id: int, kept_path: str) -> DataFrame:
     """Rows of ``batch`` that repeat no row kept by an earlier batch, one per
     set of repeats within the batch (lowest ``seq``). ``kept_path`` holds the

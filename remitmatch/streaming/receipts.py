@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 from remitmatch.functions.money import MONEY
 from remitmatch.plans import keyed_table
 from remitmatch.sources.tables import PAYMENT_COLUMNS
-from remitmatch.streaming.arrivals import new_distinct_rows, payment_stream, run_to_end, write_batch_output
+from remitmatch.streaming.arrivals import STREAM_SCHEMA, new_distinct_rows, payment_stream, read_batch_output, run_to_end, write_batch_output
 
 TOTAL_COLUMNS = ["day", "currency", "payment_count", "total_amount"]
+PARTIAL_SCHEMA = "day date, currency string, payment_count long, total_amount decimal(18,2)"
+LATE_SCHEMA = ("seq long, payment_id string, payment_date date, currency string, amount decimal(18,2), "
+               "received_at timestamp, days_late int")
+
+
+KEPT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STREAM_SCHEMA.fields)
 
 
 def _day_key() -> F.Column:
@@ -36,10 +42,10 @@ def run_daily_receipts(spark: SparkSession, source_dir: str, out_dir: str, check
     def process(batch: DataFrame, batch_id: int) -> None:
         new = new_distinct_rows(spark, batch, batch_id, kept)
         write_batch_output(new.select(*PAYMENT_COLUMNS, "seq"), kept, batch_id)
-        dated = spark.read.parquet(kept).where(F.col("batch_id") == batch_id).where(F.col("payment_date").isNotNull())
+        dated = read_batch_output(spark, kept, KEPT_SCHEMA).where(F.col("batch_id") == batch_id).where(F.col("payment_date").isNotNull())
         cutoff = F.date_add("payment_date", grace_days + 1).cast("timestamp")
         late_rows = dated.where(F.col("received_at") >= cutoff).select(
-            "seq", "payment_id", "payment_date", "received_at",
+            "seq", "payment_id", "payment_date", "currency", "amount", "received_at",
             F.datediff(F.to_date("received_at"), F.col("payment_date")).cast("int").alias("days_late"),
         )
         write_batch_output(late_rows, late, batch_id)
@@ -50,10 +56,10 @@ def run_daily_receipts(spark: SparkSession, source_dir: str, out_dir: str, check
                  F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("total_amount"))
         )
         write_batch_output(part, partials, batch_id)
-        touched = spark.read.parquet(partials).where(F.col("batch_id") == batch_id).select(_day_key().alias("_k"))
+        written = read_batch_output(spark, partials, PARTIAL_SCHEMA)
+        touched = written.where(F.col("batch_id") == batch_id).select(_day_key().alias("_k"))
         fresh = (
-            spark.read.parquet(partials)
-            .where(F.col("batch_id") <= batch_id)
+            written.where(F.col("batch_id") <= batch_id)
             .withColumn("_k", _day_key())
             .join(touched.distinct(), "_k", "left_semi")
             .groupBy("day", "currency")
@@ -66,8 +72,13 @@ def run_daily_receipts(spark: SparkSession, source_dir: str, out_dir: str, check
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return keyed_table.read_table(spark, f"{out_dir}/totals").select(*TOTAL_COLUMNS)
+    """Totals by day and currency; none if no payment has counted yet."""
+    path = f"{out_dir}/totals"
+    if not keyed_table.table_exists(spark, path):
+        return spark.createDataFrame([], PARTIAL_SCHEMA)
+    return keyed_table.read_table(spark, path).select(*TOTAL_COLUMNS)
 
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/late").drop("batch_id")
+    """Payments too late for their day's total, for manual posting."""
+    return read_batch_output(spark, f"{out_dir}/late", LATE_SCHEMA).drop("batch_id")

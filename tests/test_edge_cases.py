@@ -36,13 +36,13 @@ def test_paid_on_due_date_is_not_late(spark):
     )
     assert recs["INV-2001"].status == "Matched"
     assert recs["INV-2002"].status == "Needs Review"
-    assert recs["INV-2002"].explanation.startswith("Payment is past the invoice due date")
+    assert recs["INV-2002"].explanation.startswith("The money arrived after the due date")
 
 
 def test_overpayment_keeps_negative_balance(spark):
     r = _records(spark, [invoice("INV-2001", "Acme", 100, seq=1)], [payment("PAY-1", "Acme", 110, "INV-2001", seq=1)])
     assert (r["INV-2001"].status, r["INV-2001"].remaining_balance) == ("Needs Review", Decimal("-10.00"))
-    assert r["INV-2001"].explanation.startswith("Overpayment: 110.00 USD against 100.00 invoiced.")
+    assert r["INV-2001"].explanation.startswith("The payment of 110.00 USD exceeds the invoiced 100.00.")
 
 
 def test_unknown_id_falls_back_to_po_and_last_invoice_wins(spark):

@@ -5,6 +5,7 @@ import random
 from decimal import Decimal
 
 from remitmatch.operators.aliases import connected_components
+from remitmatch.functions.similarity import ratio
 from remitmatch.operators.candidates import orphan_candidates
 from remitmatch.plans import keyed_table
 from pyspark.sql import functions as F
@@ -68,6 +69,7 @@ def test_orphan_candidates_brute_force(spark):
     ).collect()}
     for seq, pid, payer, cur, amt in pay:
         same = [i for i in inv if i[2] == cur and i[3] == amt]
-        named = [i for i in same if i[1].split()[0].lower() == payer.split()[0].lower()]
-        best = min(named or same, key=lambda i: i[4]) if same else None
+        near = [(-ratio(i[1], payer), i[4], i) for i in same if set(i[1].lower().split()) & set(payer.lower().split())]
+        near = [n for n in near if n[0] <= -0.6]
+        best = min(near)[2] if near else None
         assert got[pid] == (best[0] if best else None)

@@ -62,7 +62,7 @@ def test_alias_clusters_match_union_find(spark, small):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     groups = defaultdict(list)
-    for n in {x for p in pairs for x in p if p[0] != p[1]}:
+    for n in {x for p in pairs for x in p}:
         groups[find(n)].append(n)
     want = {n: (min(g), len(g)) for g in groups.values() for n in g}
     got = {r.name: (r.cluster_id, r.cluster_size) for r in jobs.payer_alias_clusters(spark, small).collect()}

@@ -47,7 +47,6 @@ CASES = {
     "attach_notes": ref.ATTACH_NOTES_SQL,
     "dropped_notes": ref.DROPPED_NOTES_SQL,
     "evidence_text": ref.EVIDENCE_TEXT_SQL,
-    "notes_corpus": ref.NOTES_CORPUS_SQL,
     "build_cases": ref.BUILD_CASES_SQL,
     "classify_cases": ref.CLASSIFY_CASES_SQL,
     "remaining_balance": ref.REMAINING_BALANCE_SQL,

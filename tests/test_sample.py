@@ -58,10 +58,10 @@ def test_record_shape(records):
 
 
 def test_explanations_carry_the_evidence(records):
-    assert "outstanding balance 1300.00" in records["INV-1003"].explanation
+    assert "leaving 1300.00 open" in records["INV-1003"].explanation
     assert "discount" in records["INV-1005"].explanation
-    assert records["INV-1008"].explanation.startswith("Flagged for review by the note policy")
-    assert "similar to vendor" in records["INV-1001"].explanation
+    assert records["INV-1008"].explanation.startswith("The note on this invoice asks for a check")
+    assert "96% like the vendor's" in records["INV-1001"].explanation
 
 
 def test_vendor_note_is_attached_by_first_word(spark):
