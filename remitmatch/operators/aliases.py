@@ -23,6 +23,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     included; ``component`` is the component's smallest node.
     """
     checkpoint_root(edges.sparkSession)
+    edges = edges.select("src", "dst").checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).where("node is not null").distinct()
     labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
     links = _downward(edges, F.col("src"), F.col("dst"))

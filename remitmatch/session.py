@@ -2,22 +2,26 @@
 
 Jobs that cut lineage or keep state write under the shared folder the
 cluster names in ``spark.checkpoint.dir``. The setting is read from the
-session; jobs never fall back to a machine-local temporary folder.
+session. Only a local session, whose tasks all run on this machine, gets a new
+temporary folder when none is set.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when none is configured."""
+    """The session's shared checkpoint folder; on a cluster, fails when none is configured."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.partition("[")[0] == "local":
+            root = tempfile.mkdtemp(prefix="run-")
         if not root:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         sc.setCheckpointDir(root)
