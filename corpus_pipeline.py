@@ -11,23 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmatch.llm import decontamination, language, mixing, quality, simhash
-from remitmatch.llm.tables import without_ids
+from remitmatch.llm.tables import limit_text_batches, without_ids
 from remitmatch.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language."""
+    limit_text_batches(spark)
     model = language.train_language_model(docs)
     return docs.where(language.predicted_language(model, "text")["lang_pred"] != language.UNDETERMINED)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    limit_text_batches(spark)
     return docs.where(quality.quality_score(quality.train_quality_model(docs), "text") >= 0.5)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    limit_text_batches(spark)
     groups = simhash.simhash_groups(docs, shingle=4, distance=4)
     copies, _ = materialize(groups.where("doc_id <> component_id").select("doc_id"), spark, "copies")
     return without_ids(docs, copies)
@@ -35,6 +38,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    limit_text_batches(spark)
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     leaks, _ = materialize(decontamination.contaminated(docs, benchmark).select("doc_id").distinct(), spark, "leaks")
     return without_ids(docs, leaks)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from remitmatch.llm import (
     decontamination, embedding_dedup, language, licenses, mixing, quality, simhash, token_counts, url_filter, warc,
 )
+from remitmatch.llm.tables import limit_text_batches
 from remitmatch.session import scratch_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_text_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
