@@ -185,11 +185,11 @@ def top_payers(payments_distinct: DataFrame, k: int = 10, fan_out: int = 64) ->
 def late_arrivals(payments_distinct: DataFrame, grace_days: int = 7) -> DataFrame:
     """Payments received at or after midnight starting day ``grace_days + 1``
     after their value date."""
-    cutoff = F.date_add("payment_date", grace_days + 1).cast("timestamp")
+    cutoff = F.date_add("payment_date", grace_days + 1).cast("timestamp_ntz")
     return payments_distinct.where(
         F.col("payment_date").isNotNull() & (F.col("received_at") >= cutoff)
     ).select(
-        "seq", "payment_id", "payment_date", "received_at",
+        "seq", "payment_id", "payment_date", F.col("received_at").cast("timestamp").alias("received_at"),
         F.datediff(F.to_date("received_at"), F.col("payment_date")).cast("int").alias("days_late"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitmatch.config import EXPLORATORY_RULES, UNMATCHED
-from remitmatch.functions.text import first_token, null_safe_true
+from remitmatch.functions.text import AFTER, BEFORE, first_token, null_safe_true
 from remitmatch.operators.classify import case_status
 
 
@@ -23,19 +23,19 @@ def reference_profile(payments: DataFrame, digits: int = 8) -> DataFrame:
         "seq",
         "reference",
         _first(ref, rf"INV-[0-9]{{{digits}}}").alias("dashed_id"),
-        _first(ref, rf"\b[0-9]{{{digits}}}\b").alias("bare_digits"),
+        _first(ref, rf"{BEFORE}[0-9]{{{digits}}}{AFTER}").alias("bare_digits"),
         _first(ref, rf"PO-[0-9]{{{digits}}}").alias("po"),
-        _first(ref, r"(?i)\binvoice\b").alias("invoice_word"),
-        _first(ref, rf"(?i)\bINV[0-9]{{{digits}}}\b").alias("undashed_id"),
+        _first(ref, rf"(?i){BEFORE}invoice{AFTER}").alias("invoice_word"),
+        _first(ref, rf"(?i){BEFORE}INV[0-9]{{{digits}}}{AFTER}").alias("undashed_id"),
     )
 
 
 def lenient_ids(text: F.Column, digits: int = 8) -> dict[str, F.Column]:
     """Lenient id extraction: a letter may follow the id, and an isolated
     number after the word invoice overrides it."""
-    inv = _first(text, rf"(?i)\bINV-?([0-9]{{{digits}}})(?![0-9])", 1)
+    inv = _first(text, rf"(?i){BEFORE}INV-?([0-9]{{{digits}}})(?![0-9])", 1)
     isolated = rf"(?<![0-9])([0-9]{{{digits}}})(?![0-9])"
-    has_word = F.coalesce(text.rlike(r"(?i)\binvoice\b"), F.lit(False))
+    has_word = F.coalesce(text.rlike(rf"(?i){BEFORE}invoice{AFTER}"), F.lit(False))
     has_digits = F.coalesce(text.rlike(isolated), F.lit(False))
     ref = F.when(has_word & has_digits, F.concat(F.lit("INV-"), _first(text, isolated, 1))).otherwise(
         F.concat(F.lit("INV-"), inv)
@@ -160,7 +160,7 @@ def append_orphans(invoices_distinct: DataFrame, payments_distinct: DataFrame, d
 def raw_text_ids(notes: DataFrame, digits: int = 8) -> DataFrame:
     """Notes with the lenient invoice id (letter may follow) and the PO they name."""
     text = F.col("text")
-    inv = F.concat(F.lit("INV-"), _first(text, rf"(?i)\bINV-?([0-9]{{{digits}}})(?![0-9])", 1))
+    inv = F.concat(F.lit("INV-"), _first(text, rf"(?i){BEFORE}INV-?([0-9]{{{digits}}})(?![0-9])", 1))
     return (
         notes.withColumn("_inv", inv)
         .withColumn("_po", _first(text, rf"PO-[0-9]{{{digits}}}"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INVOICE_ID_RULE = r"^INV-[0-9]{8}$"
-PAYMENT_ID_RULE = r"^PAY-[0-9]{10}$"
-CURRENCY_RULE = r"^[A-Z]{3}$"
+INVOICE_ID_RULE = r"^INV-[0-9]{8}\z"
+PAYMENT_ID_RULE = r"^PAY-[0-9]{10}\z"
+CURRENCY_RULE = r"^[A-Z]{3}\z"
 
 
 def _first_failure(checks: list[tuple[str, F.Column]]) -> F.Column:

@@ -89,7 +89,7 @@ def dedup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconciler(spark, data_dir).payments_distinct
+    return reconciler(spark, data_dir).payments_distinct.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
 
 def conflicting_invoice_rows(spark: SparkSession, data_dir: str) -> DataFrame:

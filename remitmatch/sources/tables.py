@@ -1,14 +1,18 @@
 """Declared schemas of the inputs and a reader for a folder of Parquet tables.
 
 Each input carries ``seq``, its row position in the source file, because
-several rules pick the first or last row of a group.
+several rules pick the first or last row of a group. ``received_at`` is a wall-clock
+time without a zone, so date rules give the same result in every session time
+zone; results that publish it cast it to a timestamp.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -36,7 +40,7 @@ PAYMENT_SCHEMA = T.StructType(
         T.StructField("currency", T.StringType()),
         T.StructField("amount", MONEY),
         T.StructField("reference", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampNTZType()),
     ]
 )
 NOTE_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("text", T.StringType())])
@@ -62,6 +66,11 @@ DECISION_SCHEMA = T.StructType(
 )
 
 
+def wall_clock(time: dt.datetime) -> Column:
+    """Constant to compare ``received_at`` with; ``time`` has no zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def _with_seq(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("seq", T.LongType())])
 
@@ -81,8 +90,7 @@ class Tables:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    # A declared schema binds columns by name and spares a schema-inference
-    # job; timestamps stored without a zone are read as session-zone values.
+    # A declared schema binds columns by name and spares a schema-inference job.
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

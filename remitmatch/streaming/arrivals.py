@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from remitmatch.operators.dedup import dedup_rows
 from remitmatch.plans.keyed_table import folder_exists, table_exists
-from remitmatch.sources.tables import PAYMENT_COLUMNS, PAYMENT_SCHEMA
+from remitmatch.sources.tables import PAYMENT_COLUMNS, PAYMENT_SCHEMA, wall_clock
 
 STREAM_SCHEMA = T.StructType(list(PAYMENT_SCHEMA.fields) + [T.StructField("seq", T.LongType())])
 
@@ -64,7 +64,7 @@ def new_distinct_rows(spark: SparkSession, batch: DataFrame, batch_id: int, kept
         return rows
     prior = (
         spark.read.parquet(kept_path)
-        .where((F.col("batch_id") < batch_id) & F.col("received_at").between(lo, hi))
+        .where((F.col("batch_id") < batch_id) & F.col("received_at").between(wall_clock(lo), wall_clock(hi)))
         .select(*PAYMENT_COLUMNS)
     )
     same = [rows[c].eqNullSafe(prior[c]) for c in PAYMENT_COLUMNS]

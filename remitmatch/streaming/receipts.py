@@ -20,7 +20,7 @@ from remitmatch.streaming.arrivals import STREAM_SCHEMA, new_distinct_rows, paym
 TOTAL_COLUMNS = ["day", "currency", "payment_count", "total_amount"]
 PARTIAL_SCHEMA = "day date, currency string, payment_count long, total_amount decimal(18,2)"
 LATE_SCHEMA = ("seq long, payment_id string, payment_date date, currency string, amount decimal(18,2), "
-               "received_at timestamp, days_late int")
+               "received_at timestamp_ntz, days_late int")
 
 
 KEPT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STREAM_SCHEMA.fields)
@@ -43,7 +43,7 @@ def run_daily_receipts(spark: SparkSession, source_dir: str, out_dir: str, check
         new = new_distinct_rows(spark, batch, batch_id, kept)
         write_batch_output(new.select(*PAYMENT_COLUMNS, "seq"), kept, batch_id)
         dated = read_batch_output(spark, kept, KEPT_SCHEMA).where(F.col("batch_id") == batch_id).where(F.col("payment_date").isNotNull())
-        cutoff = F.date_add("payment_date", grace_days + 1).cast("timestamp")
+        cutoff = F.date_add("payment_date", grace_days + 1).cast("timestamp_ntz")
         late_rows = dated.where(F.col("received_at") >= cutoff).select(
             "seq", "payment_id", "payment_date", "currency", "amount", "received_at",
             F.datediff(F.to_date("received_at"), F.col("payment_date")).cast("int").alias("days_late"),
@@ -81,4 +81,5 @@ def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
     """Payments too late for their day's total, for manual posting."""
-    return read_batch_output(spark, f"{out_dir}/late", LATE_SCHEMA).drop("batch_id")
+    late = read_batch_output(spark, f"{out_dir}/late", LATE_SCHEMA).drop("batch_id")
+    return late.withColumn("received_at", F.col("received_at").cast("timestamp"))

@@ -18,7 +18,7 @@ from remitmatch.config import DEFAULT_CONFIG, ReconConfig
 from remitmatch.operators import cases as case_ops
 from remitmatch.operators import records as record_ops
 from remitmatch.operators.linking import link_payments, with_references
-from remitmatch.plans.keyed_table import table_exists
+from remitmatch.plans.keyed_table import DEFAULT_BUCKETS, table_exists
 from remitmatch.plans.reconcile import Reconciler, classify_cases
 from remitmatch.plans.records_table import merge_records, read_records_table, write_records_table
 from remitmatch.session import materialize, remove_scratch
@@ -40,11 +40,13 @@ def _with_rewrites(records: DataFrame, accepted: DataFrame | None) -> DataFrame:
 
 def run_reconcile_stream(spark: SparkSession, source_dir: str, invoices: DataFrame, notes: DataFrame,
                          replies: DataFrame | None, out_dir: str, checkpoint_dir: str,
-                         files_per_batch: int = 1, config: ReconConfig = DEFAULT_CONFIG) -> None:
+                         files_per_batch: int = 1, config: ReconConfig = DEFAULT_CONFIG,
+                         buckets: int = DEFAULT_BUCKETS) -> None:
     """Run the records stream over everything available in ``source_dir``.
 
     Writes ``<out>/kept`` (distinct payment rows), ``<out>/cases`` (classified
-    payment cases) and ``<out>/records`` (the records table).
+    payment cases) and ``<out>/records`` (the records table of ``buckets``
+    partitions, the same number in every run).
     """
     kept, cases_path, records_path = (f"{out_dir}/{n}" for n in ("kept", "cases", "records"))
     no_payments = spark.createDataFrame([], STREAM_SCHEMA)
@@ -61,7 +63,7 @@ def run_reconcile_stream(spark: SparkSession, source_dir: str, invoices: DataFra
     if not table_exists(spark, records_path):
         none_paid = ids.where(F.lit(False))
         initial = record_ops.unpaid_records(ids, none_paid, STREAM_SCHEMA["seq"].dataType, config)
-        write_records_table(_with_rewrites(initial, accepted), records_path)
+        write_records_table(_with_rewrites(initial, accepted), records_path, buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = new_distinct_rows(spark, batch, batch_id, kept)
@@ -78,7 +80,7 @@ def run_reconcile_stream(spark: SparkSession, source_dir: str, invoices: DataFra
         touched = all_cases.where(F.col("invoice_id").isNotNull()).join(hit_invoices, "invoice_id", "left_semi").unionByName(
             all_cases.where(F.col("invoice_id").isNull()).join(hit_orphans, "payment_id", "left_semi")
         )
-        merge_records(spark, records_path, _with_rewrites(record_ops.payment_records(touched, config), accepted))
+        merge_records(spark, records_path, _with_rewrites(record_ops.payment_records(touched, config), accepted), buckets=buckets)
 
     try:
         run_to_end(payment_stream(spark, source_dir, files_per_batch), process, checkpoint_dir)

@@ -35,7 +35,7 @@ def test_as_of_uses_only_earlier_payments(spark, small):
     payments = read_tables(spark, small).payments
     late = {r.payment_id for r in payments.where(F.col("received_at") >= F.lit(batch.DEFAULT_CUTOFF)).collect()}
     early = {r.payment_id for r in payments.where(F.col("received_at") < F.lit(batch.DEFAULT_CUTOFF)).collect()}
-    assert listed <= early
+    assert listed and listed <= early
     assert listed.isdisjoint(late - early)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from remitmatch.operators.candidates import orphan_candidates
 from remitmatch.operators.notes import first_vendor_note
+from remitmatch.operators.quality import INVOICE_ID_RULE
 from remitmatch.operators.rewrite import rewrite_batches
-from remitmatch.plans import jobs
+from remitmatch.plans import batch, jobs
 from remitmatch.sources.files import read_invoices_csv, read_notes_json
 
 
@@ -74,3 +75,30 @@ def test_exploratory_classification_has_a_status_for_every_row(spark, data_root)
     rows = jobs.classify_exploratory(spark, f"{data_root}/sf0.001")
     joined = jobs.notes_fanout_join(spark, f"{data_root}/sf0.001")
     assert rows.count() == joined.count() > 0 and rows.where("status is null").count() == 0
+
+
+def test_arrival_rules_ignore_the_session_time_zone(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+
+    def results():
+        late = jobs.late_arrivals(spark, folder).select("seq", "days_late", F.col("received_at").cast("string")).collect()
+        return sorted(late), sorted(map(str, batch.reconcile_as_of(spark, folder).collect()))
+
+    expected = results()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert expected[0] and results() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_ids_with_a_trailing_line_break_fail_the_check(spark):
+    ids = spark.createDataFrame([("INV-00000001",), ("INV-00000001\n",)], "id string")
+    assert [r[0] for r in ids.select(F.col("id").rlike(INVOICE_ID_RULE)).collect()] == [True, False]
+
+
+def test_records_table_has_the_chosen_number_of_buckets(spark, data_root, tmp_path):
+    batch.upsert_records(spark, f"{data_root}/sf0.001", str(tmp_path / "records"), buckets=4)
+    files = [p.parent.name for p in (tmp_path / "records").rglob("*.parquet")]
+    assert sorted(files) == [f"bucket={n}" for n in range(4)]
