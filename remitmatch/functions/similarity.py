@@ -4,13 +4,16 @@ The score is the Ratcliff/Obershelp ratio ``2M / (len(a) + len(b))`` over the
 lower-cased names, with the vendor as first string and no junk heuristic. The
 standard library implements exactly this matching-block search, so the UDF is
 a thin Arrow-batched wrapper around it. Pairs repeat heavily (a popular vendor
-is paid under a handful of spellings), so each batch scores every distinct
-pair once.
+is paid under a handful of spellings), so a task remembers the scores of recent
+pairs. Joining scores of distinct pairs back instead would shuffle all rows on
+the names, where a large vendor is a hot key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,6 +24,9 @@ from remitmatch.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+#: Distinct name pairs whose scores a task remembers.
+PAIRS_KEPT = 100_000
+
 
 def ratio(vendor: str, payer: str) -> float:
     """Similarity of two names, vendor first."""
@@ -31,26 +37,22 @@ def ratio(vendor: str, payer: str) -> float:
 
 
 @F.pandas_udf(T.DoubleType())
-def _similarity_udf(vendor: pd.Series, payer: pd.Series) -> pd.Series:
-    memo: dict[tuple[str, str], float] = {}
-    out = [None] * len(vendor)
-    for i, pair in enumerate(zip(vendor.tolist(), payer.tolist())):
-        if pair[0] is None or pair[1] is None:
-            continue
-        score = memo.get(pair)
-        if score is None:
-            score = memo[pair] = ratio(*pair)
-        out[i] = score
-    return pd.Series(out, dtype="float64")
+def _similarity_udf(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    score = lru_cache(PAIRS_KEPT)(ratio)
+    for vendors, payers in batches:
+        pairs = zip(vendors.tolist(), payers.tolist())
+        yield pd.Series([None if v is None or p is None else score(v, p) for v, p in pairs], dtype="float64")
 
 
 def name_similarity(vendor: Column, payer: Column) -> Column:
     """Similarity in [0, 1]; null when either name is null.
 
-    Identical names score 1 without leaving the JVM.
+    Spark evaluates the Python part for every row, whatever the branch, so
+    identical names are passed to it as nulls, which cost nothing.
     """
+    differ = vendor != payer
     return (
         F.when(vendor.isNull() | payer.isNull(), F.lit(None).cast("double"))
         .when(vendor == payer, F.lit(1.0))
-        .otherwise(_similarity_udf(vendor, payer))
+        .otherwise(_similarity_udf(F.when(differ, vendor), F.when(differ, payer)))
     )
