@@ -39,6 +39,23 @@ def test_as_of_uses_only_earlier_payments(spark, small):
     assert listed.isdisjoint(late - early)
 
 
+def test_changes_equal_the_difference_of_two_runs(spark, small):
+    then, now = ({r.invoice_id: r for r in d.where("invoice_id is not null").collect()}
+                 for d in (batch.reconcile_as_of(spark, small), jobs.reconciliation_records(spark, small)))
+    changes = {r.invoice_id: r for r in batch.changes_since_close(spark, small).collect()}
+    early = {i: set(r.matched_payment_ids) for i, r in then.items()}
+    assert changes and {i for i, r in now.items() if set(r.matched_payment_ids) != early[i]} <= set(changes)
+    for i, r in now.items():
+        old = then[i]
+        if i in changes:
+            c = changes[i]
+            assert (c.status_then, c.balance_then, c.status_now, c.balance_now) == (
+                old.status, old.remaining_balance, r.status, r.remaining_balance)
+            assert sorted(c.new_payment_ids + old.matched_payment_ids) == sorted(r.matched_payment_ids)
+        else:
+            assert (old.status, old.remaining_balance) == (r.status, r.remaining_balance)
+
+
 def test_learned_confidence_beats_rule_confidence(spark, medium):
     report = jobs.calibration_report(spark, medium).first()
     assert report.holdout_cases > 50
