@@ -1,12 +1,14 @@
 """Near-duplicate embeddings by cosine similarity.
 
-Spherical k-means, fitted on a bounded sample, divides the vectors into cells.
-Every vector lives in its nearest cell and visits a few more, so that pairs on
-either side of a border meet. Within a cell, vectors are compared in blocks by
-matrix products in double precision. A cell that holds very many vectors is split
-into blocks, and each pair of blocks is a task of its own; none ever holds more
-than two blocks. A task returns, for each vector, its number of links and one
-link into its local group, never the pairs.
+Spherical k-means, fitted on a bounded sample, divides the vectors into cells of
+one block each; a cell that holds more is split into several blocks. A vector is
+compared with every block but those of cells that can't hold a vector as close as
+the threshold, so no pair is missed. Each pair of blocks is a task of its own,
+which multiplies matrices in double precision. It returns, for each vector, its
+number of links and one link into its local group, never the pairs.
+
+Vectors without any structure rule out few cells, and the work then grows with
+the square of their number.
 
 Equal vectors are compared once and counted as often as they occur.
 
@@ -67,41 +69,62 @@ def _local_groups(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def _compare(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _compare(rows: pd.DataFrame, threshold: float, at_once: int = 256) -> pd.DataFrame:
     """Links between the two blocks of one task (or within its single block)."""
-    rows = rows.reset_index(drop=True)
     x = unit_rows(rows["vector"])
-    cell = int(rows["cell"].iloc[0])
-    home = rows["home"].to_numpy()
-    visits = np.stack(rows["visits"].to_numpy())
-    left = np.flatnonzero(rows["block"] == rows["low"])
-    right = np.flatnonzero(rows["block"] == rows["high"])
-    i, j = np.nonzero(x[left] @ x[right].T >= threshold)
-    a, b = left[i], right[j]
-    keep = (a < b) if rows["low"].iloc[0] == rows["high"].iloc[0] else np.ones(len(a), bool)
-    # A pair from different cells may meet in both; the cell with the lower number counts it.
-    ha, hb = home[a], home[b]
-    other = np.where(ha == cell, hb, ha)
-    visited_back = (visits[np.where(ha == cell, a, b)] == other[:, None]).any(1)
-    keep &= ((ha == cell) & (hb == cell)) | (((ha == cell) | (hb == cell)) & (~visited_back | (cell < other)))
-    a, b = a[keep], b[keep]
-    copies = rows["copies"].to_numpy()
-    links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
+    copies = rows["copies"].to_numpy(dtype=np.float64)
+    low, high = rows["low"].iloc[0], rows["high"].iloc[0]
+    left, right = (np.flatnonzero(rows["block"] == block) for block in (low, high))
+    links = np.zeros(len(rows))
+    group = np.arange(len(rows))
+    others = x[right].T
+    for start in range(0, len(left), at_once):
+        part = left[start:start + at_once]
+        near = x[part] @ others >= threshold
+        if low == high:
+            near[np.arange(len(part)), np.arange(start, start + len(part))] = False
+        linked = near.any(1)
+        if not linked.any():
+            continue
+        part, near = part[linked], near[linked]
+        links[part] += near @ copies[right]
+        if low != high:
+            links[right] += copies[part] @ near
+        # Only links between groups that are still apart are listed; a dense group has few.
+        i, j = np.nonzero(near & (group[part][:, None] != group[right]))
+        group = _local_groups(group[part[i]], group[right[j]], len(rows))[group]
     linked = np.flatnonzero(links)
     ids = rows["id"].to_numpy()
-    return pd.DataFrame({"id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[_local_groups(a, b, len(rows))[linked]]})
+    return pd.DataFrame({"id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[group[linked]]})
+
+
+def cells_in_reach(close: np.ndarray, home: np.ndarray, centres: np.ndarray, least: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each cell may hold a vector at least ``threshold`` similar to each row.
+
+    ``close`` has the rows' cosines with the centres, ``least`` the smallest
+    cosine of each cell's own vectors with its centre. A cell is out of reach if
+    the angle to its border, halfway between the two centres, or to the circle
+    around its vectors is larger than the threshold's. The relation is symmetric
+    for linked vectors: each is in reach of the other's cell.
+    """
+    angle = np.arccos(np.clip(threshold, -1, 1))
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    own = np.take_along_axis(close, home[:, None], axis=1)
+    border = own - close <= np.sin(min(angle, np.pi / 2)) * apart[home] + 1e-6
+    circle = close >= np.cos(np.minimum(np.arccos(np.clip(least, -1, 1)) + angle, np.pi)) - 1e-6
+    return border & circle
 
 
-def embedding_groups(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_id", vector: str = "embedding", visits: int = 12,
-                     sample: int = 20_000, block: int = 1024, seed: int = 3) -> DataFrame:
+def embedding_groups(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_id", vector: str = "embedding",
+                     sample: int = 20_000, block: int | None = None, seed: int = 3) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every vector.
 
-    The number of cells grows with the square root of the number of vectors.
-    ``visits`` is how many cells a vector is compared in; more find more of the
-    pairs near borders.
+    ``block`` is about how many vectors a block holds. By default it is an eighth
+    of them, but at least 1024 and at most 8 MB.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    kind = "array<float>" if vectors.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda v: v != 0), F.lit(False))
     rows, _ = materialize(rows.withColumn("usable", usable & F.col("id").isNotNull()), spark, "vectors")
@@ -115,23 +138,33 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, key: str = "vec
     chosen = distinct.where(in_sample(F.col("id"), min(1.0, sample / total), seed)).select("vector").toPandas()["vector"]
     if not len(chosen):
         chosen = [distinct.select("vector").head()[0]]
-    centres = spherical_kmeans(unit_rows(chosen), max(1, int(total ** 0.5 / 2)))
-    near = min(visits, len(centres))
+    block = block or max(1024, min(total // 8, (1 << 20) // width))
+    centres = spherical_kmeans(unit_rows(chosen), max(1, total // block))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b):
                 close = unit_rows(b["vector"]) @ centres.T
-                top = np.argpartition(-close, near - 1, axis=1)[:, :near]
-                yield b.assign(home=close.argmax(1).astype(np.int32), visits=list(top.astype(np.int32)))
-
-    placed, _ = materialize(distinct.mapInPandas(place, "vector array<double>, id long, copies long, home int, visits array<int>"), spark, "placed-vectors")
-    sizes = placed.select(F.explode("visits").alias("cell")).groupBy("cell").count().withColumn("blocks", F.ceil(F.col("count") / block)).select("cell", "blocks")
-    entries = placed.withColumn("cell", F.explode("visits")).join(F.broadcast(sizes), "cell").withColumn(
-        "block", F.pmod(F.xxhash64("id"), "blocks"))
-    tasks = entries.withColumn("peer", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "id", "vector", "copies", "home", "visits", "cell", "block", F.least("block", "peer").alias("low"), F.greatest("block", "peer").alias("high"))
-    found = tasks.groupBy("cell", "low", "high").applyInPandas(lambda t: _compare(t, threshold), "id long, links long, root long")
+                yield b.assign(home=close.argmax(1).astype(np.int32), close=close.max(1))
+
+    placed, _ = materialize(distinct.withColumn("spread", F.pmod(F.xxhash64("id"), F.lit(1 << 30))).mapInPandas(
+        settle, f"vector {kind}, id long, copies long, spread long, home int, close double"), spark, "placed-vectors")
+    blocks, least = np.zeros(len(centres), np.int64), np.ones(len(centres))
+    for cell in placed.groupBy("home").agg(F.count(F.lit(1)).alias("n"), F.min("close").alias("least")).collect():
+        blocks[cell["home"]], least[cell["home"]] = -(-cell["n"] // block), cell["least"]
+    first = np.cumsum(blocks) - blocks
+
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b):
+                home = b["home"].to_numpy()
+                reach = np.repeat(cells_in_reach(unit_rows(b["vector"]) @ centres.T, home, centres, least, threshold), blocks, axis=1)
+                yield b[["vector", "id", "copies"]].assign(
+                    block=(first[home] + b["spread"].to_numpy() % blocks[home]).astype(np.int32), peers=[np.flatnonzero(r).astype(np.int32) for r in reach])
+
+    tasks = placed.mapInPandas(visit, f"vector {kind}, id long, copies long, block int, peers array<int>").withColumn("peer", F.explode("peers")).select(
+        "id", "vector", "copies", "block", F.least("block", "peer").alias("low"), F.greatest("block", "peer").alias("high"))
+    found = tasks.groupBy("low", "high").applyInPandas(lambda t: _compare(t, threshold), "id long, links long, root long")
     found, _ = materialize(found, spark, "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("id <> root").select(F.col("id").alias("src"), F.col("root").alias("dst")).distinct())

@@ -88,6 +88,20 @@ def test_embedding_groups_equal_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] and got[i]["component_id"] == i for i in range(900, 906))
 
 
+def test_near_copies_that_fill_many_cells_are_all_linked(spark):
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(size=16) + rng.normal(scale=0.25, size=(4000, 16)), rng.normal(size=(2000, 16))])
+    df = spark.createDataFrame([(i, [float(v) for v in vec]) for i, vec in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in embedding_dedup.embedding_groups(df, block=100).collect()}
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = u @ u.T >= 0.9
+    assert [got[i]["n_links"] for i in range(len(x))] == (near.sum(1) - 1).tolist()
+    expected = embedding_dedup._local_groups(*np.nonzero(near), len(x))
+    assert [got[i]["component_id"] for i in range(len(x))] == expected.tolist()
+    centres = embedding_dedup.spherical_kmeans(u, 60)
+    assert len(set((u[:4000] @ centres.T).argmax(1))) > 24
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)], [(1, [1.0, 0.0], 0)]])
 def test_few_embeddings(spark, rows):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
