@@ -1,8 +1,10 @@
 """Licence scan by canonical digests.
 
 A text is brought into a canonical form in which copies of one licence are equal:
-lower case, no copyright lines, one spelling for equivalent words, and single
-spaces for punctuation and line breaks. Its digest is then joined with those of
+lower case, no copyright statements, one spelling for equivalent words, and single
+spaces for punctuation and line breaks. A statement is told from a sentence of the
+licence that happens to break before the word copyright, so the form doesn't
+depend on the width of the lines. Its digest is then joined with those of
 known licences. The whole document is looked up as one text, and so is each of
 its lines, since notices mostly stand on a line of their own. Everything runs on
 DataFrame operations.
@@ -24,21 +26,34 @@ from remitmatch.llm.license_texts import NAMES, NOTICES, TEXTS
 EQUIVALENT = (("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"), ("&", " and "))
 
 
+#: Start of the text or an empty line, and what may stand before the first word after it.
+PARAGRAPH = r"(\A\s*|\n[ \t\r]*\n)[ \t*#/;]*"
+#: The word with a sign or a year, or the sign with a year; a name alone counts only where a paragraph starts.
+STATEMENT = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[\[<{(](?:yyyy|year))|\(c\)[ \t]*\d{4}|©|all rights reserved[^\p{L}\p{N}\n]*$)[^\n]*"
+NAME_LINE = PARAGRAPH + r"copyright [^\n]*"
+#: A whole paragraph that starts with a statement, however its lines break.
+STATEMENT_PARAGRAPH = r"(?s)" + PARAGRAPH + r"(?:copyright |\(c\) ?\d{4}|©).*?(?=\n[ \t\r]*\n|\z)"
+
+
 def canonical_lines(text: Column) -> Column:
-    """The canonical lines of a text, without those that are empty or a copyright line."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*", "")
+    """The canonical lines of a text, without those that are empty or a copyright statement."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), NAME_LINE, "$1"), STATEMENT, "")
     for spelling, same in EQUIVALENT:
         plain = F.replace(plain, F.lit(spelling), F.lit(same))
     lines = F.split(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), "\n")
     return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
 
 
+def canonical_body(text: Column) -> Column:
+    """The canonical text without the paragraphs that start with a copyright statement."""
+    return F.array_join(canonical_lines(F.regexp_replace(F.lower(text), STATEMENT_PARAGRAPH, "$1")), " ")
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``(digest, license, length)`` of every known text, in canonical form."""
     notices = [(spdx, n.format(name)) for spdx, names in NAMES.items() for name in (*names, spdx) for n in NOTICES]
     rows = spark.createDataFrame([*notices, *TEXTS.items()], "license string, text string")
-    whole = F.array_join(canonical_lines(F.col("text")), " ")
-    return rows.select("license", whole.alias("text")).groupBy(F.sha2("text", 256).alias("digest")).agg(
+    return rows.select("license", canonical_body(F.col("text")).alias("text")).groupBy(F.sha2("text", 256).alias("digest")).agg(
         F.min("license").alias("license"), F.first(F.length("text")).alias("length"))
 
 
@@ -49,12 +64,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     ``known`` is a reference table of some thousand rows and is broadcast.
     """
     known = known.persist()
-    shortest, longest = known.agg(F.min("length"), F.max("length")).head()
-    lines = docs.select(F.col(key).alias("doc_id"), canonical_lines(F.col(text)).alias("lines"))
-    could_be = lambda t: F.length(t).between(shortest or 0, longest or 0)
-    whole = F.array_join("lines", " ")
+    lengths = [r[0] for r in known.select("length").distinct().collect()]
+    lines = docs.select(F.col(key).alias("doc_id"), canonical_lines(F.col(text)).alias("lines"), canonical_body(F.col(text)).alias("body"))
+    could_be = lambda t: F.length(t).isin(lengths)
+    # A statement may end with its line or with its paragraph; mostly both leave the same text.
+    wholes = F.filter(F.array_distinct(F.array(F.array_join("lines", " "), F.col("body"))), could_be)
     texts = F.concat(
-        F.when(could_be(whole), F.array(F.struct(whole.alias("text"), F.lit(True).alias("whole")))).otherwise(F.array()),
+        F.transform(wholes, lambda t: F.struct(t.alias("text"), F.lit(True).alias("whole"))),
         F.when(F.size("lines") > 1, F.transform(F.filter("lines", could_be), lambda t: F.struct(t.alias("text"), F.lit(False).alias("whole")))).otherwise(F.array()))
     found = lines.select("doc_id", F.explode(texts).alias("t")).select("doc_id", "t.whole", F.sha2("t.text", 256).alias("digest"))
     return found.join(F.broadcast(known), "digest").groupBy("doc_id", "license").agg(

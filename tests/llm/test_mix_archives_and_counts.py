@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -141,3 +142,18 @@ def test_licenses(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("digest", F.lit(1))
     got = {(r["doc_id"], r["license"], r["whole_text"]) for r in licenses.scan_licenses(df, licenses.known_licenses(spark)).collect()}
     assert got == {(0, "MIT", True), (1, "MIT", False), (1, "CC-BY-NC-4.0", False)}
+
+
+def rewrapped(text, width):
+    return "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in text.strip().split("\n\n"))
+
+
+def test_licenses_match_at_every_width(spark):
+    # The holders are made up for the test.
+    heads = ["", "Copyright (c) 2020 Some One\n", "Copyright 2020 Some One\nAll rights reserved.\n\n", "Copyright The Some Authors\n\n", "(c) 2019 A\n© 2020 B\n\n"]
+    cases = [(name, head + rewrapped(licenses.TEXTS[name], width)) for name in ("MIT", "ISC", "0BSD") for width in (*range(60, 82), 120, 9999) for head in heads]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {(r["doc_id"], r["license"], r["whole_text"], r["places"]) for r in licenses.scan_licenses(df, licenses.known_licenses(spark)).collect()}
+    assert got == {(i, name, True, 1) for i, (name, _) in enumerate(cases)}
+    cut = licenses.TEXTS["MIT"].replace("COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, ", "")
+    assert licenses.scan_licenses(spark.createDataFrame([(1, cut)], "doc_id long, text string"), licenses.known_licenses(spark)).count() == 0
