@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitmatch.llm.license_texts import NAMES, NOTICES, TEXTS
+from remitmatch.llm.license_texts import NAMES, NOTICES, complete_texts
 
 #: Spellings that mean the same in a licence, and the one compared.
-EQUIVALENT = (("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"), ("&", " and "))
+EQUIVALENT = (("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"), ("&", " and "), ("https://", "http://"))
 
 
 #: Start of the text or an empty line, and what may stand before the first word after it.
@@ -52,7 +52,7 @@ def canonical_body(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``(digest, license, length)`` of every known text, in canonical form."""
     notices = [(spdx, n.format(name)) for spdx, names in NAMES.items() for name in (*names, spdx) for n in NOTICES]
-    rows = spark.createDataFrame([*notices, *TEXTS.items()], "license string, text string")
+    rows = spark.createDataFrame([*notices, *complete_texts()], "license string, text string")
     return rows.select("license", canonical_body(F.col("text")).alias("text")).groupBy(F.sha2("text", 256).alias("digest")).agg(
         F.min("license").alias("license"), F.first(F.length("text")).alias("length"))
 
@@ -60,6 +60,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, license, whole_text, places)``: what is licensed under which
     licence, whether the document is nothing but that text, and in how many places it stands.
+    A title on a line of its own is a place too.
 
     ``known`` is a reference table of some thousand rows and is broadcast.
     """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_rows import ODD, SCHEMA, documents, prose
-from remitmatch.llm import decontamination, licenses, mixing, token_counts, url_filter, warc
+from remitmatch.llm import decontamination, license_texts, licenses, mixing, token_counts, url_filter, warc
 from remitmatch.llm.jobs import URL_RULES
 from remitmatch.session import scratch_dir
 
@@ -137,7 +137,7 @@ def test_urls(spark):
 
 
 def test_licenses(spark):
-    mit = licenses.TEXTS["MIT"]
+    mit = license_texts.TEXTS["MIT"]
     texts = ["Copyright (c) 2020 Someone\n" + mit.upper(), "A line.\n* Released under the MIT Licence!\nlicensed under CC BY-NC 4.0", "released under the MIT License, or not", None, ""]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("digest", F.lit(1))
     got = {(r["doc_id"], r["license"], r["whole_text"]) for r in licenses.scan_licenses(df, licenses.known_licenses(spark)).collect()}
@@ -151,9 +151,24 @@ def rewrapped(text, width):
 def test_licenses_match_at_every_width(spark):
     # The holders are made up for the test.
     heads = ["", "Copyright (c) 2020 Some One\n", "Copyright 2020 Some One\nAll rights reserved.\n\n", "Copyright The Some Authors\n\n", "(c) 2019 A\n© 2020 B\n\n"]
-    cases = [(name, head + rewrapped(licenses.TEXTS[name], width)) for name in ("MIT", "ISC", "0BSD") for width in (*range(60, 82), 120, 9999) for head in heads]
+    cases = [(name, head + rewrapped(license_texts.TEXTS[name], width)) for name in ("MIT", "ISC", "0BSD") for width in (*range(60, 82), 120, 9999) for head in heads]
     df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
     got = {(r["doc_id"], r["license"], r["whole_text"], r["places"]) for r in licenses.scan_licenses(df, licenses.known_licenses(spark)).collect()}
     assert got == {(i, name, True, 1) for i, (name, _) in enumerate(cases)}
-    cut = licenses.TEXTS["MIT"].replace("COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, ", "")
+    cut = license_texts.TEXTS["MIT"].replace("COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, ", "")
     assert licenses.scan_licenses(spark.createDataFrame([(1, cut)], "doc_id long, text string"), licenses.known_licenses(spark)).count() == 0
+
+
+def test_complete_licenses_with_and_without_titles(spark):
+    # The holder is made up for the test.
+    mit = "{}\n\nCopyright (c) 2020 Some One\n\n" + rewrapped(license_texts.TEXTS["MIT"], 78)
+    cases = [("MIT", mit.format(title)) for title in ("The MIT License (MIT)", "MIT License", "")]
+    for name in license_texts.LONG_TEXTS:
+        text = license_texts.long_text(name)
+        # What follows these words has lines of its own, which a new width would join.
+        cases += [(name, text), (name, rewrapped(text.partition("How to Apply These Terms")[0], 100))]
+    gpl = license_texts.long_text("GPL-3.0")
+    cases += [("GPL-3.0", gpl[gpl.index("Preamble"):gpl.index("How to Apply")])]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {(r["doc_id"], r["license"]) for r in licenses.scan_licenses(df, licenses.known_licenses(spark)).where("whole_text").collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(cases)}
