@@ -15,6 +15,15 @@ from remitmatch.llm.tables import limit_text_batches, without_ids
 from remitmatch.session import materialize
 
 
+#: Tells the rows of a stage's input apart, also where ids are missing or repeated.
+ROW = "_row"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``ROW``, written once so that every use sees the same numbers."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), spark, "numbered")[0]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language."""
     limit_text_batches(spark)
@@ -29,19 +38,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: the first with the smallest id, or without any id the first."""
     limit_text_batches(spark)
-    groups = simhash.simhash_groups(docs, shingle=4, distance=4)
-    copies, _ = materialize(groups.where("doc_id <> component_id").select("doc_id"), spark, "copies")
-    return without_ids(docs, copies)
+    rows = numbered(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = simhash.simhash_groups(rows.select("text", place.alias("place")), shingle=4, distance=4, key="place")
+    copies, _ = materialize(groups.where(f"doc_id.{ROW} <> component_id.{ROW}").select(f"doc_id.{ROW}"), spark, "copies")
+    return without_ids(rows, copies, ROW).drop(ROW)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     limit_text_batches(spark)
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks, _ = materialize(decontamination.contaminated(docs, benchmark).select("doc_id").distinct(), spark, "leaks")
-    return without_ids(docs, leaks)
+    rows = numbered(spark, docs)
+    found = decontamination.contaminated(rows, benchmark, key=ROW).select(F.col("doc_id").alias(ROW)).distinct()
+    leaks, _ = materialize(found, spark, "leaks")
+    return without_ids(rows, leaks, ROW).drop(ROW)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """The pipeline's stages on the smallest sample."""
 
+from collections import Counter
+
 import corpus_pipeline
+from corpus_rows import SCHEMA, prose
 
 
 def test_stages_keep_the_columns_and_never_add_documents(spark, data_root):
@@ -14,3 +17,14 @@ def test_stages_keep_the_columns_and_never_add_documents(spark, data_root):
         left = n
     mix = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert mix.columns == [*columns, "copies"] and 0 < mix.count() <= left
+
+
+def test_repeated_rows_and_rows_without_an_id_are_removed(spark, tmp_path):
+    texts = [prose("en", 80, k) for k in range(4)]
+    shard = [(1, texts[0], "en", "a", 1), (None, texts[1], "en", "a", 1), (2, texts[2], "en", "a", 1), (None, texts[2], "en", "a", 1), (2, texts[3], "en", "a", 1)]
+    docs = spark.createDataFrame(shard * 2, SCHEMA)
+    kept = Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.one_of_each(spark, docs, "").collect())
+    assert kept == Counter([(1, texts[0]), (None, texts[1]), (2, texts[2]), (2, texts[3])])
+    spark.createDataFrame([(7, texts[1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.no_benchmarks(spark, docs, str(tmp_path)).collect())
+    assert clean == Counter((r[0], r[1]) for r in shard * 2 if r[1] != texts[1])
