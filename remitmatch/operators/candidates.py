@@ -2,9 +2,10 @@
 meant, found by exact amount and currency and the most similar vendor name.
 
 Invoices are first reduced to the earliest one for each currency, amount and
-vendor, which loses no vendor. Payments meet those whose vendor shares a word
-with the payer's name, so a common amount alone makes no pairs. Each distinct
-pair of names is scored once.
+vendor, and payments to one for each currency, amount and payer, which loses no
+name. All names that meet at an amount are compared, since a missing space or a
+misspelling in every word leaves no word in common. Pairs whose lengths alone rule
+out the wanted similarity are left out. Each distinct pair of names is scored once.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from remitmatch.functions.similarity import name_similarity
 from remitmatch.functions.text import WS
 
 
-def _name_words(name: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(name), WS + "+"), lambda w: w != ""))
+def _named(name: Column) -> Column:
+    return F.regexp_replace(name, WS + "+", "") != ""
 
 
 def orphan_candidates(orphans: DataFrame, unpaid: DataFrame, min_similarity: float = 0.6) -> DataFrame:
@@ -28,20 +29,17 @@ def orphan_candidates(orphans: DataFrame, unpaid: DataFrame, min_similarity: flo
     ``unpaid``: invoice_id, vendor, currency, amount, seq. Of equally similar
     vendors the earliest invoice wins.
     """
-    invoices = (
-        unpaid.where(F.col("amount").isNotNull() & F.col("currency").isNotNull() & F.col("vendor").isNotNull())
-        .groupBy("currency", "amount", "vendor")
-        .agg(F.min(F.struct(F.col("seq").alias("invoice_seq"), "invoice_id")).alias("invoice"))
-    )
-    keyed_invoices = invoices.withColumn("word", F.explode(_name_words(F.col("vendor"))))
-    keyed_payments = orphans.where(F.col("amount").isNotNull() & F.col("currency").isNotNull()).select(
-        "seq", "payer_name", "currency", "amount", F.explode(_name_words(F.col("payer_name"))).alias("word"))
-    pairs = keyed_payments.join(keyed_invoices, ["currency", "amount", "word"]).select("seq", "payer_name", "vendor", "invoice").distinct()
+    sums = ["currency", "amount"]
+    invoices = unpaid.where(F.col("amount").isNotNull() & F.col("currency").isNotNull() & _named(F.col("vendor"))).groupBy(*sums, "vendor").agg(
+        F.min(F.struct(F.col("seq").alias("invoice_seq"), "invoice_id")).alias("invoice"))
+    payers = orphans.where(F.col("amount").isNotNull() & F.col("currency").isNotNull() & _named(F.col("payer_name"))).select(*sums, "payer_name").distinct()
+    lengths = [F.length(F.lower(name)) for name in ("vendor", "payer_name")]
+    pairs = payers.join(invoices, sums).where(F.lit(2.0) * F.least(*lengths) / (lengths[0] + lengths[1]) >= min_similarity)
     names = pairs.select("vendor", "payer_name").distinct()
     scored = names.withColumn("similarity", name_similarity(F.col("vendor"), F.col("payer_name"))).where(F.col("similarity") >= min_similarity)
-    best = pairs.join(scored, ["vendor", "payer_name"]).groupBy("seq").agg(
+    best = pairs.join(scored, ["vendor", "payer_name"]).groupBy(*sums, "payer_name").agg(
         F.min(F.struct((-F.col("similarity")).alias("rank"), "invoice", "vendor")).alias("best"))
-    return orphans.join(best, "seq", "left").select(
+    return orphans.join(best, [*sums, "payer_name"], "left").select(
         F.col("seq").alias("payment_seq"), "payment_id", "payer_name", "currency", "amount",
         F.col("best.invoice.invoice_id").alias("invoice_id"), F.col("best.vendor").alias("vendor"),
         (-F.col("best.rank")).alias("similarity"))

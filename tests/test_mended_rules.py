@@ -22,6 +22,17 @@ def test_closer_name_on_a_later_invoice_wins(spark):
     assert got == {"P1": "I2", "P2": None, "P3": None}
 
 
+def test_names_without_a_common_word_are_compared(spark):
+    # The names are misspelt on purpose.
+    names = [("ceglolw orks", "ceglol works"), ("mystomfarms", "mystom farms"), ("Nvoa Stel", "Nova Steel"), (" ", " "), ("Quite Other", "Nova Steel")]
+    orphans = spark.createDataFrame([(i, f"P{i}", payer, "EUR", i) for i, (payer, _) in enumerate(names)],
+                                    "seq long, payment_id string, payer_name string, currency string, amount int")
+    unpaid = spark.createDataFrame([(f"I{i}", vendor, "EUR", i, i) for i, (_, vendor) in enumerate(names)],
+                                   "invoice_id string, vendor string, currency string, amount int, seq long")
+    got = {r["payment_id"]: r["invoice_id"] for r in orphan_candidates(orphans, unpaid).collect()}
+    assert got == {"P0": "I0", "P1": "I1", "P2": "I2", "P3": None, "P4": None}
+
+
 def test_a_failed_call_loses_one_batch_only(spark):
     requests = spark.range(25_000).select(F.format_string("K%05d", "id").alias("key"), F.lit("Matched").alias("flag"), F.lit("r").alias("rule_reason"), F.lit("").alias("note_text")).coalesce(1)
 
