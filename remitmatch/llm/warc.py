@@ -40,12 +40,14 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     """Write one record for each page to ``path``, an archive for each partition."""
     payload = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(F.col(key).cast("long").alias("id"), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", "").alias("url"), payload.alias("payload"))
-    facts = rows.select("id", _digest(F.col("payload")).alias("digest"), F.octet_length("payload").alias("n"))
+    rows = rows.withColumn("digest", _digest(F.col("payload")))
+    facts = rows.select("id", "digest", F.octet_length("payload").alias("n"))
     facts, _ = materialize(facts.where((F.col("n") >= REVISIT_BYTES) & F.col("id").isNotNull()), pages.sparkSession, "warc-digests")
     first = facts.groupBy("digest").agg(F.min("id").alias("original"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     revisits, _ = materialize(
-        facts.join(first, "digest").where("id <> original").select("id", "original").distinct(), pages.sparkSession, "warc-revisits")
-    told = rows.join(sized(revisits), "id", "left")
+        facts.join(first, "digest").where("id <> original").select("id", "digest", "original").distinct(), pages.sparkSession, "warc-revisits")
+    # A page crawled again under its id may hold another payload, so the id alone doesn't tell a revisit.
+    told = rows.join(sized(revisits), ["id", "digest"], "left")
     again = F.col("original").isNotNull()
     record_id = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     header = F.concat_ws(
@@ -54,7 +56,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), record_id(F.col("id"))),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
-        F.concat(F.lit("WARC-Payload-Digest: sha256:"), _digest(F.col("payload"))),
+        F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
         F.concat(F.lit("WARC-Payload-Length: "), F.octet_length("payload").cast("string")),
         F.when(again, F.concat(F.lit("WARC-Refers-To: "), record_id(F.col("original")))),
         F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),

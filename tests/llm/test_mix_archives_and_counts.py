@@ -72,6 +72,16 @@ def test_archives_survive_record_starts_inside_pages(spark):
         assert r["intact"]
 
 
+def test_pages_crawled_twice_under_one_id_keep_both_payloads(spark):
+    old, new = "<p>old</p>" * 20, "<p>new</p>" * 20
+    pages = spark.createDataFrame([(1, "http://a/", old), (2, "http://b/", old), (2, "http://b/", new)], "page_id long, url string, html string")
+    path = scratch_dir(spark, "test-archives")
+    warc.write_archives(pages, path)
+    got = sorted((r["page_id"], r["record_type"], r["payload_digest"], r["refers_to"] or 0) for r in warc.read_archives(spark, path).collect())
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert got == [(1, "response", digest(old), 0), (2, "response", digest(new), 0), (2, "revisit", digest(old), 1)]
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rnd = random.Random(1)
