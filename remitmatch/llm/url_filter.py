@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 
 #: Words that name a site's trade, for the labelled table below.
 BLOCKED_WORDS = (
-    "casino", "casino-win", "poker", "slots", "jackpot", "bets", "free-bets", "betting", "lottery",
-    "pills", "cheap-pills", "viagra", "pharma-deals", "weight-loss", "payday-loans", "quick-loans",
-    "ads-track", "ads", "adserver", "click-track", "tracker", "popunder", "banner-ads",
+    "casino", "poker", "slots", "jackpot", "bets", "betting", "lottery",
+    "pills", "viagra", "pharma-deals", "weight-loss", "payday-loans", "quick-loans",
+    "ads", "adserver", "click-track", "tracker", "popunder", "banner-ads",
     "porn", "xxx-video", "adult-cams", "escort", "warez", "cracked-keygen", "torrent-free", "replica-watches", "seo-links",
 )
 ALLOWED_WORDS = (
     "news", "library", "museum", "weather", "science", "history", "recipes", "garden", "university", "school",
     "docs", "wiki", "city", "travel", "music", "theater", "physics", "letters", "journal", "gazette",
     "health", "medicine", "charity", "council", "parliament", "railway", "harbour", "forest", "rivers", "planet",
-    "tionsand", "theren", "anther", "inghouse", "mentor", "lichten", "ersten", "heather", "northern", "ouest",
+    "tionsand", "anther", "inghouse", "mentor", "lichten", "ersten", "heather", "northern", "ouest",
     "antique", "stone", "winter", "chest", "pillar", "betterment", "adsorption", "tracing", "linker", "tablet",
 )
 #: Frames that both kinds of words are put in, so only the words tell them apart.

@@ -146,6 +146,14 @@ def test_urls(spark):
     assert (got[2]["host"], got[6]["path"], got[0]["host"], got[1]["path"]) == ("es.example.org", "/de/", "", "")
 
 
+def test_hosts_outside_the_training_table_are_judged_by_their_parts(spark):
+    unwanted, wanted = ["casino-win", "free-bets", "cheap-pills", "ads-track"], ["theren", "thering"]
+    assert not {*unwanted, *wanted} & {*url_filter.BLOCKED_WORDS, *url_filter.ALLOWED_WORDS}
+    df = spark.createDataFrame([(name, f"https://m.{name}.example.net/en/5") for name in unwanted + wanted], "page_id string, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(df, url_filter.train_url_model(url_filter.labelled_urls(spark))).collect()}
+    assert got == {**dict.fromkeys(unwanted, "block"), **dict.fromkeys(wanted, "allow")}
+
+
 def test_licenses(spark):
     mit = license_texts.TEXTS["MIT"]
     texts = ["Copyright (c) 2020 Someone\n" + mit.upper(), "A line.\n* Released under the MIT Licence!\nlicensed under CC BY-NC 4.0", "released under the MIT License, or not", None, ""]
