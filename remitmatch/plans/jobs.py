@@ -103,7 +103,7 @@ def shared_po_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     r = reconciler(spark, data_dir)
     return quality.column_profile(
-        {"invoices": r.invoices_distinct, "payments": r.payments_distinct, "notes": r.tables.notes}
+        {"invoices": r.invoices_distinct, "payments": dedup_payments(spark, data_dir), "notes": r.tables.notes}
     )
 
 
