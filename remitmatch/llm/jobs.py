@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmatch.llm import (
-    decontamination, embedding_dedup, language, licenses, mixing, quality, simhash, token_counts, url_filter, warc,
+    class_model, decontamination, embedding_dedup, language, licenses, mixing, quality, simhash, token_counts, url_filter, warc,
 )
 from remitmatch.llm.tables import limit_text_batches
 from remitmatch.session import scratch_dir
@@ -40,6 +40,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", "p.lang_pred", "p.score")
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document.
+
+    Documents whose id's CRC-32 leaves remainder 1 by 5 are held out of training.
+    """
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return class_model.score_texts(docs, class_model.train_class_model(docs.where(~held_out)), "doc_id", held_out.alias("held_out"))
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most 4 bits."""
     return simhash.simhash_groups(_table(spark, data_dir, "documents"), shingle=4, distance=4)
