@@ -96,3 +96,8 @@ def spread_null_key(key: Column, salt: Column) -> Column:
     join result.
     """
     return F.coalesce(key, F.concat(F.lit("\u0000"), salt.cast("string")))
+
+
+def plain_name(name: Column) -> Column:
+    """``name`` in lower case without leading, trailing or repeated spaces; empty if blank."""
+    return F.trim(F.regexp_replace(F.lower(name), " +", " "))

@@ -17,7 +17,7 @@ from remitmatch.config import DEFAULT_CONFIG
 from remitmatch.functions.rules import action_for, classify_text as classify_text_col
 from remitmatch.functions.similarity import name_similarity as similarity_col
 from remitmatch.functions.text import invoice_ref, invoice_ref_form, po_ref, spread_null_key
-from remitmatch.operators import analytics, exploratory, quality
+from remitmatch.operators import accounts, analytics, exploratory, quality
 from remitmatch.operators import notes as note_ops
 from remitmatch.operators import records as record_ops
 from remitmatch.operators import rewrite as rewrite_ops
@@ -343,6 +343,18 @@ def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_distinct_payers(reconciler(spark, data_dir).linked_payments)
 
 
+# -- accounts -------------------------------------------------------------------
+def vendor_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = reconciler(spark, data_dir)
+    return accounts.vendor_statement(r.invoice_first, r.linked_payments)
+
+
+def apply_on_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = reconciler(spark, data_dir)
+    owed = analytics.paid_to_date(r.invoice_first, r.linked_payments).join(r.invoice_first.select("invoice_id", "vendor", "invoice_date", "seq"), "invoice_id")
+    return accounts.apply_on_account(r.links.where("invoice_id is null"), owed)
+
+
 # -- exploratory ------------------------------------------------------------------
 def reference_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploratory.reference_profile(reconciler(spark, data_dir).tables.payments, _cfg.id_digits)

@@ -258,6 +258,48 @@ l1 AS (SELECT * FROM links QUALIFY row_number() OVER (PARTITION BY payment_id OR
 SELECT coalesce(l1.link_by, 'none') AS link_by, v.decision, count(*) AS payments,
   count(*) FILTER (WHERE l1.link_id = v.invoice_id OR (l1.link_id IS NULL AND v.invoice_id IS NULL)) AS same_invoice
 FROM v LEFT JOIN l1 ON l1.payment_id = v.payment_id GROUP BY ALL"""
+VENDOR_STATEMENT_SQL = _with(_BASE) + """, post AS (
+  SELECT 'invoice' AS kind, seq, vendor, currency, invoice_date AS posting_date, invoice_id, NULL AS payment_id, amount FROM inv1
+  UNION ALL SELECT 'payment', l.seq, v.vendor, l.currency, coalesce(l.payment_date, l.received_at::DATE), v.invoice_id, l.payment_id, -l.amount
+  FROM links l JOIN inv1 v ON v.invoice_id = l.link_id)
+SELECT *, sum(amount) OVER (PARTITION BY vendor, currency ORDER BY posting_date, kind, seq)::DECIMAL(28,2) AS balance
+FROM post WHERE amount IS NOT NULL"""
+_PLAIN = "trim(regexp_replace(lower({}), ' +', ' ', 'g'))"
+APPLY_ON_ACCOUNT_SQL = f"""WITH p AS (SELECT *, sum(amount) OVER (PARTITION BY payer, currency ORDER BY seq) AS stop FROM (
+  SELECT seq, payment_id, currency, amount, nullif({_PLAIN.format("payer_name")}, '') AS payer FROM ({ORPHAN_PAYMENTS_SQL}) WHERE amount > 0)),
+i AS (SELECT *, sum(owed) OVER (PARTITION BY payer, currency ORDER BY invoice_date, seq) AS stop FROM (
+  SELECT o.invoice_id, o.currency, o.open_amount AS owed, v.invoice_date, v.seq, nullif({_PLAIN.format("v.vendor")}, '') AS payer
+  FROM ({PAID_TO_DATE_SQL}) o JOIN (SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY seq) = 1) v
+    ON v.invoice_id = o.invoice_id WHERE o.open_amount > 0)),
+used AS (SELECT p.seq, p.payment_id, i.invoice_id, (least(p.stop, i.stop) - greatest(p.stop - p.amount, i.stop - i.owed))::DECIMAL(18,2) AS applied_amount,
+  (i.stop - least(p.stop, i.stop))::DECIMAL(18,2) AS open_after
+  FROM p JOIN i ON i.payer = p.payer AND i.currency = p.currency AND p.stop > i.stop - i.owed AND i.stop > p.stop - p.amount)
+SELECT * FROM used UNION ALL
+SELECT p.seq, p.payment_id, NULL, (p.amount - coalesce(u.used, 0))::DECIMAL(18,2), NULL
+FROM p LEFT JOIN (SELECT seq, sum(applied_amount) AS used FROM used GROUP BY seq) u ON u.seq = p.seq WHERE p.amount > coalesce(u.used, 0)"""
+REVIEW_AUDIT_TRAIL_SQL = _with(_BASE) + """, d AS (SELECT *, CASE decision WHEN 'accept' THEN 'approved' ELSE 'rejected' END AS state,
+  CASE WHEN decision = 'accept' AND invoice_id IN (SELECT invoice_id FROM invoices) THEN invoice_id END AS target,
+  row_number() OVER w AS step FROM review_decisions WINDOW w AS (PARTITION BY payment_id ORDER BY decided_at, decision_id)),
+l1 AS (SELECT * FROM links QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY seq) = 1),
+c AS (SELECT d.*, coalesce(b.state, 'open') AS state_before, CASE WHEN d.step = 1 THEN l1.link_id ELSE b.target END AS invoice_before
+  FROM d LEFT JOIN d b ON b.payment_id = d.payment_id AND b.step = d.step - 1 LEFT JOIN l1 ON l1.payment_id = d.payment_id)
+SELECT decision_id, payment_id, decided_at, reviewer, decision, state_before, state AS state_after, invoice_before, target AS invoice_after,
+  invoice_before IS DISTINCT FROM target AS link_changed FROM c"""
+_REVIEWED = """
+v AS (SELECT *, CASE WHEN decision = 'accept' AND invoice_id IN (SELECT invoice_id FROM invoices) THEN invoice_id END AS target FROM review_decisions
+  QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY decided_at DESC, decision_id DESC) = 1),
+links AS (SELECT a.* REPLACE (CASE WHEN v.payment_id IS NULL THEN a.link_id ELSE v.target END AS link_id), v.decision
+  FROM automatic a LEFT JOIN v ON v.payment_id = a.payment_id)
+"""
+#: Everything but the confidence, which needs the similarity of names.
+RECONCILE_REVIEWED_SQL = _with(_BASE.partition("lp AS (")[0].replace("links AS (", "automatic AS (").rstrip().rstrip(","), _REVIEWED, _NOTES, _CASES) + f""", states AS (
+  SELECT link_id, CASE WHEN link_id IS NULL THEN seq END AS seq, CASE WHEN bool_or(decision IS NULL) THEN 'open'
+    WHEN bool_or(decision = 'reject') THEN 'rejected' ELSE 'approved' END AS review_state FROM links GROUP BY ALL),
+r AS (SELECT CASE WHEN invoice_id IS NULL THEN payment_seq END AS payment_seq, invoice_id, arg_min({{'s': status, 'b': remaining_balance}}, coalesce(payment_seq, -1)) AS f,
+    coalesce(list(payment_id ORDER BY payment_seq) FILTER (WHERE payment_id IS NOT NULL), []) AS matched_payment_ids FROM bal GROUP BY ALL),
+rs AS (SELECT *, f.s AS status FROM r)
+SELECT payment_seq, invoice_id, matched_payment_ids, status, f.b AS remaining_balance, {_ACTION} AS suggested_action, coalesce(review_state, 'open') AS review_state
+FROM rs LEFT JOIN states ON states.link_id IS NOT DISTINCT FROM rs.invoice_id AND states.seq IS NOT DISTINCT FROM rs.payment_seq"""
 REFERENCE_PROFILE_SQL = rf"""SELECT seq, reference,
   nullif(regexp_extract(reference, 'INV-[0-9]{{8}}', 0), '') AS dashed_id,
   nullif(regexp_extract(reference, '(?:^|{_NW})([0-9]{{8}})(?:$|{_NW})', 1), '') AS bare_digits,

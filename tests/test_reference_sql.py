@@ -59,6 +59,8 @@ CASES = {
     "invoice_centric_match": ref.INVOICE_CENTRIC_MATCH_SQL,
     "orphan_records": ref.ORPHAN_RECORDS_SQL,
     "column_profile": ref.COLUMN_PROFILE_SQL,
+    "vendor_statement": ref.VENDOR_STATEMENT_SQL,
+    "apply_on_account": ref.APPLY_ON_ACCOUNT_SQL,
 }
 CASES["review_agreement"] = ref.REVIEW_AGREEMENT_SQL
 
