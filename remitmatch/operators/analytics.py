@@ -123,6 +123,22 @@ def monthly_receipts(payments_distinct: DataFrame) -> DataFrame:
     )
 
 
+def receipts_report(links: DataFrame, invoice_first: DataFrame) -> DataFrame:
+    """Received amounts by currency, month and vendor, with subtotals that leave out either or both of the latter.
+
+    Payments are added up by invoice before vendors are looked up, so orphans and
+    heavily paid invoices are a row for each month.
+    """
+    by_invoice = links.where("payment_date is not null").groupBy("currency", F.trunc("payment_date", "month").alias("month"), "invoice_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    detail = by_invoice.join(invoice_first.select("invoice_id", "vendor"), "invoice_id", "left").groupBy("currency", "month", "vendor").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"))
+    c, m, v = (F.col(x) for x in ("currency", "month", "vendor"))
+    level = F.when(F.grouping("month") + F.grouping("vendor") == 2, "total").when(F.grouping("vendor") == 1, "month").when(F.grouping("month") == 1, "vendor").otherwise("detail")
+    return detail.groupingSets([[c, m, v], [c, m], [c, v], [c]], c, m, v).agg(
+        level.alias("level"), F.sum("n").alias("payment_count"), _sum_money("total").alias("total_amount")).select("level", "currency", "month", "vendor", "payment_count", "total_amount")
+
+
 def vendor_payment_summary(invoice_first: DataFrame, linked: DataFrame) -> DataFrame:
     """Per vendor and invoice currency: invoices, invoiced total, paid invoices,
     linked payments and their paid total (whatever their currency)."""

@@ -17,13 +17,16 @@ from remitmatch.config import DEFAULT_CONFIG
 from remitmatch.functions.rules import action_for, classify_text as classify_text_col
 from remitmatch.functions.similarity import name_similarity as similarity_col
 from remitmatch.functions.text import invoice_ref, invoice_ref_form, po_ref, spread_null_key
-from remitmatch.operators import accounts, analytics, exploratory, quality
+from remitmatch.operators import accounts, analytics, exploratory, forecast, quality
 from remitmatch.operators import notes as note_ops
 from remitmatch.operators import records as record_ops
 from remitmatch.operators import rewrite as rewrite_ops
 from remitmatch.operators.cases import CASE_COLUMNS
+from remitmatch.operators.keywords import keyword_candidates as find_keywords
 from remitmatch.operators.linking import link_payments
+from remitmatch.operators.repeats import repeat_payments as find_repeats
 from remitmatch.plans.reconcile import Reconciler
+from remitmatch.session import materialize
 
 _cfg = DEFAULT_CONFIG
 log = logging.getLogger(__name__)
@@ -355,6 +358,29 @@ def apply_on_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.apply_on_account(r.links.where("invoice_id is null"), owed)
 
 
+def receipts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = reconciler(spark, data_dir)
+    return analytics.receipts_report(r.links, r.invoice_first)
+
+
+def repeat_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return find_repeats(reconciler(spark, data_dir).links)
+
+
+def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = reconciler(spark, data_dir)
+    return find_keywords(r.payment_cases, r.tables.review_decisions)
+
+
+def payment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each invoice will first be paid. The error on held-out invoices is logged beside the baseline's."""
+    r = reconciler(spark, data_dir)
+    invoices, _ = materialize(forecast.first_paid(r.invoice_first, r.linked_payments), spark, "first-paid")
+    forecasts = forecast.forecast(invoices)
+    log.info("mean error in days on %s held-out invoices: forecast %s, baseline %s", *forecast.forecast_error(forecasts).first())
+    return forecasts.select("invoice_id", "forecast_date", "held_out")
+
+
 # -- exploratory ------------------------------------------------------------------
 def reference_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploratory.reference_profile(reconciler(spark, data_dir).tables.payments, _cfg.id_digits)

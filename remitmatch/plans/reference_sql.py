@@ -277,6 +277,28 @@ used AS (SELECT p.seq, p.payment_id, i.invoice_id, (least(p.stop, i.stop) - grea
 SELECT * FROM used UNION ALL
 SELECT p.seq, p.payment_id, NULL, (p.amount - coalesce(u.used, 0))::DECIMAL(18,2), NULL
 FROM p LEFT JOIN (SELECT seq, sum(applied_amount) AS used FROM used GROUP BY seq) u ON u.seq = p.seq WHERE p.amount > coalesce(u.used, 0)"""
+RECEIPTS_REPORT_SQL = _with(_BASE) + """, r AS (SELECT l.currency, date_trunc('month', l.payment_date)::DATE AS month, v.vendor, l.amount
+  FROM links l LEFT JOIN inv1 v ON v.invoice_id = l.link_id WHERE l.payment_date IS NOT NULL)
+SELECT CASE grouping(month, vendor) WHEN 0 THEN 'detail' WHEN 1 THEN 'month' WHEN 2 THEN 'vendor' ELSE 'total' END AS level,
+  currency, month, vendor, count(*) AS payment_count, coalesce(sum(amount), 0)::DECIMAL(18,2) AS total_amount
+FROM r GROUP BY GROUPING SETS ((currency, month, vendor), (currency, month), (currency, vendor), (currency))"""
+REPEAT_PAYMENTS_SQL = _with(_BASE) + f""", p AS (SELECT *, {_PLAIN.format("payer_name")} AS payer FROM links
+  WHERE payment_date IS NOT NULL AND currency IS NOT NULL AND amount > 0)
+SELECT a.seq AS first_seq, b.seq AS second_seq, a.payment_id AS first_payment_id, b.payment_id AS second_payment_id,
+  abs(a.payment_date - b.payment_date)::INTEGER AS days_apart, coalesce(a.link_id = b.link_id, false) AS same_invoice
+FROM p a JOIN p b ON a.payer = b.payer AND a.payer <> '' AND a.currency = b.currency AND a.amount = b.amount
+WHERE a.seq < b.seq AND a.payment_id <> b.payment_id AND abs(a.payment_date - b.payment_date) <= 7"""
+_LETTERS = r"regexp_extract_all(coalesce({}, ''), '\p{{L}}+')"
+KEYWORD_CANDIDATES_SQL = _with(_BASE, _NOTES, _CASES) + f""", v AS (SELECT payment_id, decision FROM review_decisions
+  QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY decided_at DESC, decision_id DESC) = 1),
+k AS (SELECT (v.decision = 'reject')::INTEGER AS rejected,
+  list_distinct(list_transform({_LETTERS.format("reference")} || {_LETTERS.format("note_text")}, lambda w: lower(w))) AS words
+  FROM cases2 c JOIN v ON v.payment_id = c.payment_id WHERE c.invoice_id IS NOT NULL AND ({_rule_status('evidence')}) = 'Unmatched')
+SELECT word, count(*) AS cases, sum(rejected)::BIGINT AS rejected, sum(rejected) / count(*) / nullif((SELECT avg(rejected) FROM k), 0) AS lift
+FROM (SELECT unnest(words) AS word, rejected FROM k) GROUP BY word"""
+OVERDUE_ALERTS_SQL = _with(_BASE) + """SELECT invoice_id, vendor, due_date, currency, amount, (due_date + INTERVAL 1 DAY)::TIMESTAMP AS alert_at FROM inv1
+WHERE due_date + INTERVAL 1 DAY <= (SELECT max(received_at) FROM payments)
+  AND NOT EXISTS (SELECT 1 FROM links WHERE link_id = inv1.invoice_id AND received_at < inv1.due_date + INTERVAL 1 DAY)"""
 REVIEW_AUDIT_TRAIL_SQL = _with(_BASE) + """, d AS (SELECT *, CASE decision WHEN 'accept' THEN 'approved' ELSE 'rejected' END AS state,
   CASE WHEN decision = 'accept' AND invoice_id IN (SELECT invoice_id FROM invoices) THEN invoice_id END AS target,
   row_number() OVER w AS step FROM review_decisions WINDOW w AS (PARTITION BY payment_id ORDER BY decided_at, decision_id)),

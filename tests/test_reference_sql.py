@@ -61,6 +61,9 @@ CASES = {
     "column_profile": ref.COLUMN_PROFILE_SQL,
     "vendor_statement": ref.VENDOR_STATEMENT_SQL,
     "apply_on_account": ref.APPLY_ON_ACCOUNT_SQL,
+    "receipts_report": ref.RECEIPTS_REPORT_SQL,
+    "repeat_payments": ref.REPEAT_PAYMENTS_SQL,
+    "keyword_candidates": ref.KEYWORD_CANDIDATES_SQL,
 }
 CASES["review_agreement"] = ref.REVIEW_AGREEMENT_SQL
 
