@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitmatch.functions.money import MONEY
 from remitmatch.functions.text import plain_name
 from remitmatch.operators.in_order import in_ranges, next_value, running_total
+from remitmatch.session import materialize
 
 STATEMENT_COLUMNS = ["kind", "seq", "vendor", "currency", "posting_date", "invoice_id", "payment_id", "amount", "balance"]
 
@@ -40,13 +41,14 @@ def apply_on_account(orphans: DataFrame, open_invoices: DataFrame) -> DataFrame:
     is returned without an invoice.
     """
     account = ["payer", "currency"]
+    orphans, _ = materialize(orphans.where("amount > 0").select("seq", "payment_id", "payer_name", "currency", "amount"), orphans.sparkSession, "orphans")
 
     def line(rows: DataFrame, order: list[str], name: str) -> DataFrame:
         ranged = in_ranges(rows.where("payer <> '' and currency is not null"), account, order)
         ends = running_total(ranged, account, order, "amount", "end")
         return ends.select(*account, "end", F.struct("id", (F.col("end") - F.col("amount")).alias("start"), "end").alias(name))
 
-    paying = orphans.where("amount > 0").select(plain_name(F.col("payer_name")).alias("payer"), "currency", "amount", "seq", F.col("seq").alias("id"))
+    paying = orphans.select(plain_name(F.col("payer_name")).alias("payer"), "currency", "amount", "seq", F.col("seq").alias("id"))
     owed = open_invoices.where("open_amount > 0").select(
         plain_name(F.col("vendor")).alias("payer"), "currency", F.col("open_amount").alias("amount"), "invoice_date", "seq", F.col("invoice_id").alias("id"))
     ends = line(paying, ["seq"], "payment").unionByName(line(owed, ["invoice_date", "seq"], "invoice"), allowMissingColumns=True)
@@ -58,7 +60,7 @@ def apply_on_account(orphans: DataFrame, open_invoices: DataFrame) -> DataFrame:
         F.col("from.id").alias("seq"), F.col("to.id").alias("invoice_id"), (stop - F.greatest("from.start", "to.start")).cast(MONEY).alias("applied_amount"),
         (F.col("to.end") - stop).cast(MONEY).alias("open_after")).where("`seq` is not null and invoice_id is not null and applied_amount > 0")
     used = pairs.groupBy("seq").agg(F.sum("applied_amount").alias("used"))
-    payments = orphans.where("amount > 0").select("seq", "payment_id", "amount")
+    payments = orphans.select("seq", "payment_id", "amount")
     left = payments.join(used, "seq", "left").withColumn("applied_amount", (F.col("amount") - F.coalesce("used", F.lit(0))).cast(MONEY)).where("applied_amount > 0")
     columns = ["seq", "payment_id", "invoice_id", "applied_amount", "open_after"]
     return pairs.join(payments, "seq").select(*columns).unionByName(left.select("seq", "payment_id", "applied_amount"), allowMissingColumns=True)

@@ -17,7 +17,7 @@ from remitmatch.config import DEFAULT_CONFIG, ReconConfig
 from remitmatch.operators.records import RECORD_COLUMNS
 from remitmatch.plans.keyed_table import merge, read_table, table_exists
 from remitmatch.plans.reconcile import Reconciler
-from remitmatch.session import scratch_dir
+from remitmatch.session import materialize, scratch_dir
 from remitmatch.sources.tables import Tables, read_tables
 
 OPEN, APPROVED, REJECTED = "open", "approved", "rejected"
@@ -57,16 +57,20 @@ class ReviewedReconciler(Reconciler):
 
     @cached_property
     def links(self) -> DataFrame:
-        """Distinct payments with their ``invoice_id``, and the ``decision`` on them if there is one."""
+        """Distinct payments with their ``invoice_id``, and the ``decision`` on them if there is one.
+
+        Written once, since records, review states and unpaid invoices all start from them.
+        """
         known = self.invoice_first.select(F.col("invoice_id").alias("known_id"))
         named = F.when(F.col("decision") == "accept", F.col("invoice_id"))
         judged = self.verdicts.select("payment_id", "decision", named.alias("named_id")).join(known, F.col("named_id") == F.col("known_id"), "left")
         links = super().links.join(judged.drop("named_id"), "payment_id", "left")
         reviewed = F.col("decision").isNotNull()
-        return links.withColumns({
+        resolved = links.withColumns({
             "invoice_id": F.when(reviewed, F.col("known_id")).otherwise(F.col("invoice_id")),
             "link_by": F.when(~reviewed, F.col("link_by")).when(F.col("known_id").isNotNull(), "review"),
         }).drop("known_id")
+        return materialize(resolved, links.sparkSession, "reviewed-links")[0]
 
     @cached_property
     def linked_invoice_ids(self) -> DataFrame:
