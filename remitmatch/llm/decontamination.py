@@ -7,7 +7,8 @@ An automaton finds all pieces of all items in one pass over a text, and each hit
 is verified with Myers' bit-parallel edit distance on the passage around it.
 
 Texts are compared in lower case, with runs of white space and ASCII punctuation
-as one space. Edits are counted in UTF-8 bytes.
+as one space. Edits are counted in UTF-8 bytes. An item starts and ends with a
+space too, as texts do, so it isn't found inside a word.
 
 Defined results: null and empty texts and items match nothing. Repeated rows get
 equal results. Empty tables give an empty result. Columns other than those named
@@ -33,10 +34,9 @@ SPACED = bytes(32 if chr(b) in string.punctuation else b for b in range(256))
 
 
 def plain(text: str | None) -> str:
-    """The compared form of a text, one character for each of its bytes."""
-    if not text:
-        return ""
-    return b" ".join(text.lower().encode("utf-8", "replace").translate(SPACED).split()).decode("latin-1")
+    """The compared form of a text, one character for each of its bytes; empty if it has no word."""
+    words = text.lower().encode("utf-8", "replace").translate(SPACED).split() if text else []
+    return b" ".join([b"", *words, b""]).decode("latin-1") if words else ""
 
 
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
@@ -73,7 +73,7 @@ class ItemFinder:
     """Finds passages close to any of a set of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(i, t, int(len(t) * error_rate)) for i, t in items]
+        self.items = [(i, t, int((len(t) - 2) * error_rate)) for i, t in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, item, budget) in enumerate(self.items):
             for at, piece in pieces(item, budget):
@@ -83,7 +83,14 @@ class ItemFinder:
             self.automaton.add_word(piece, (len(piece), found))
         if places:
             self.automaton.make_automaton()
-        self.passage = lru_cache(50_000)(lambda n, window: closest_passage(self.items[n][1], window))
+        self.remembered = lru_cache(50_000)(self._closest)
+
+    def _closest(self, n: int, window: str) -> tuple[int, int]:
+        return closest_passage(self.items[n][1], window)
+
+    def passage(self, n: int, window: str) -> tuple[int, int]:
+        """The closest passage in ``window``. Only short ones are remembered, 100 MB at most."""
+        return (self.remembered if len(window) <= 2000 else self._closest)(n, window)
 
     def find(self, text: str | None) -> list[tuple[int, int]]:
         """``(item, edits)`` for each item with a passage within its budget, at its closest."""

@@ -13,8 +13,8 @@ the square of their number.
 Equal vectors are compared once and counted as often as they occur.
 
 Defined results: a vector that is null, all zero, or holds a null or non-finite
-component links with nothing and is kept; so is one whose number of components
-differs from the most common one. Repeated rows of one id count as copies that
+component links with nothing and is kept. Vectors are compared with those that have
+as many components. Repeated rows of one id count as copies that
 link with each other. An empty table gives an empty result. Columns other than
 those named are ignored.
 """
@@ -98,17 +98,22 @@ def _compare(rows: pd.DataFrame, threshold: float, at_once: int = 256) -> pd.Dat
     return pd.DataFrame({"id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[group[linked]]})
 
 
-def cells_in_reach(close: np.ndarray, home: np.ndarray, centres: np.ndarray, least: np.ndarray, threshold: float) -> np.ndarray:
+def distances(centres: np.ndarray) -> np.ndarray:
+    """Distance of each unit centre from each other."""
+    return np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+
+
+def cells_in_reach(close: np.ndarray, home: np.ndarray, apart: np.ndarray, least: np.ndarray, threshold: float) -> np.ndarray:
     """Whether each cell may hold a vector at least ``threshold`` similar to each row.
 
-    ``close`` has the rows' cosines with the centres, ``least`` the smallest
+    ``close`` has the rows' cosines with the centres, ``apart`` the distances
+    between these, ``least`` the smallest
     cosine of each cell's own vectors with its centre. A cell is out of reach if
     the angle to its border, halfway between the two centres, or to the circle
     around its vectors is larger than the threshold's. The relation is symmetric
     for linked vectors: each is in reach of the other's cell.
     """
     angle = np.arccos(np.clip(threshold, -1, 1))
-    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
     own = np.take_along_axis(close, home[:, None], axis=1)
     border = own - close <= np.sin(min(angle, np.pi / 2)) * apart[home] + 1e-6
     circle = close >= np.cos(np.minimum(np.arccos(np.clip(least, -1, 1)) + angle, np.pi)) - 1e-6
@@ -128,13 +133,18 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, key: str = "vec
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda v: v != 0), F.lit(False))
     rows, _ = materialize(rows.withColumn("usable", usable & F.col("id").isNotNull()), spark, "vectors")
-    widths = rows.where("usable").groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").take(1)
-    width = widths[0]["width"] if widths else 0
-    distinct, _ = materialize(rows.where(F.col("usable") & (F.size("vector") == width)).groupBy("vector").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), spark, "distinct-vectors")
+    every = rows.where("not usable").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    for r in rows.where("usable").select(F.size("vector").alias("width")).distinct().orderBy("width").collect():
+        same = rows.where(F.col("usable") & (F.size("vector") == r["width"])).select("id", "vector")
+        every = every.unionByName(_groups_of_width(same, r["width"], kind, threshold, sample, block, seed))
+    return every.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def _groups_of_width(rows: DataFrame, width: int, kind: str, threshold: float, sample: int, block: int | None, seed: int) -> DataFrame:
+    """``(id, n_links, component_id)`` of usable vectors with ``width`` components each."""
+    spark = rows.sparkSession
+    distinct, _ = materialize(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), spark, "distinct-vectors")
     total = distinct.count()
-    if not total:
-        return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     chosen = distinct.where(in_sample(F.col("id"), min(1.0, sample / total), seed)).select("vector").toPandas()["vector"]
     if not len(chosen):
         chosen = [distinct.select("vector").head()[0]]
@@ -153,12 +163,13 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, key: str = "vec
     for cell in placed.groupBy("home").agg(F.count(F.lit(1)).alias("n"), F.min("close").alias("least")).collect():
         blocks[cell["home"]], least[cell["home"]] = -(-cell["n"] // block), cell["least"]
     first = np.cumsum(blocks) - blocks
+    apart = distances(centres)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b):
                 home = b["home"].to_numpy()
-                reach = np.repeat(cells_in_reach(unit_rows(b["vector"]) @ centres.T, home, centres, least, threshold), blocks, axis=1)
+                reach = np.repeat(cells_in_reach(unit_rows(b["vector"]) @ centres.T, home, apart, least, threshold), blocks, axis=1)
                 yield b[["vector", "id", "copies"]].assign(
                     block=(first[home] + b["spread"].to_numpy() % blocks[home]).astype(np.int32), peers=[np.flatnonzero(r).astype(np.int32) for r in reach])
 
@@ -170,8 +181,4 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, key: str = "vec
     groups = connected_components(found.where("id <> root").select(F.col("id").alias("src"), F.col("root").alias("dst")).distinct())
     known = distinct.join(links, "id", "left").join(groups, distinct["id"] == groups["node"], "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    same = rows.where("usable").join(known, "vector", "left").select("id", "n_links", "component_id")
-    every = same.unionByName(rows.where("not usable").select("id"), allowMissingColumns=True)
-    return every.select(
-        F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"),
-    ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return rows.join(known, "vector").select("id", F.col("n_links").cast("long").alias("n_links"), "component_id")

@@ -56,9 +56,13 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix by source weights takes."""
+    """How many words of each document a mix by source weights takes.
+
+    Texts of ordinary length are twice as likely to be taken as very short and very long ones.
+    """
     docs = _table(spark, data_dir, "documents")
-    mixed = mixing.mix_sources(docs, mixing.word_count("text"))
+    words = mixing.word_count("text")
+    mixed = mixing.mix_sources(docs, words, grade=F.when(words.between(50, 5000), 2).otherwise(1))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken"), "source")
 
 

@@ -15,7 +15,6 @@ ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -27,14 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remitmatch.functions.shipping import ship_with_tasks
-from remitmatch.llm.linear import fit_svm, in_sample, ngram_counts, unit_vector, vectors_of
+from remitmatch.llm.linear import fit_svm, in_sample, ngram_counts, sampling_key, unit_vector, vectors_of
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 SIZES = (1, 2, 3)
 BITS = 12
-LETTER = re.compile(r"[^\W\d_]")
 
 #: Languages by family; a language not listed forms a family of its own.
 FAMILIES = {
@@ -69,7 +67,7 @@ class LanguageModel:
         return best, wins[best][2]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.members or text is None or not LETTER.search(text):
+        if not self.members or text is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         x = features(text)
         family, first = self._vote(x, list(self.members))
@@ -95,10 +93,11 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     """Learn from rows whose text and language are known.
 
     About ``sample_per_language`` texts of each language are used, chosen by a
-    hash of ``key``; their feature vectors (8 KB each) are what reaches the driver.
+    hash of ``key``, or of the text where that is null; their feature vectors (8 KB
+    each) are what reaches the driver.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key")).where(
-        F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("key").isNotNull())
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), sampling_key(key, text).alias("key")).where(
+        F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel()

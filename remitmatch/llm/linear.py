@@ -86,6 +86,11 @@ def fit_logistic(x: np.ndarray, target: np.ndarray, decay: float = 1e-5, steps:
     return _descend(gradient, x.shape[1], decay + _spread(x) / (4 * len(x)), steps)
 
 
+def sampling_key(key: str, text: str) -> Column:
+    """What decides whether a text is in a sample: its ``key`` or, where that is null, the text itself."""
+    return F.coalesce(F.col(key).cast("string"), F.concat(F.lit("text "), F.xxhash64(text).cast("string")))
+
+
 def in_sample(key: Column, share: Column | float, seed: int) -> Column:
     """True for about ``share`` of the keys, the same ones in every run."""
     lot = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 30))

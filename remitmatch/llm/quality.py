@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remitmatch.functions.shipping import ship_with_tasks
-from remitmatch.llm.linear import fit_logistic, in_sample, ngram_counts, unit_vector, vectors_of
+from remitmatch.llm.linear import fit_logistic, in_sample, ngram_counts, sampling_key, unit_vector, vectors_of
 from remitmatch.llm.tables import sized
 from remitmatch.session import materialize
 
@@ -147,17 +147,18 @@ def train_quality_model(docs: DataFrame, text: str = "text", key: str = "doc_id"
     """Estimate the labellers on all documents, then fit the scorer.
 
     The scorer learns from about ``sample`` documents, chosen by a hash of
-    ``key``, half of them from patterns judged good and half from the rest.
+    ``key``, or of the text where that is null, half of them from patterns judged
+    good and half from the rest.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(text).alias("text"), F.col(key).alias("key"))
+    rows = docs.select(F.col(text).alias("text"), sampling_key(key, text).alias("key"))
     voted, _ = materialize(rows.select("key", _votes("text").alias("votes")), spark, "votes")
     patterns = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}
     good = posteriors(patterns)
     accepted = [p for p in good if good[p] >= 0.5]
     total = {side: sum(patterns[p] for p in good if (good[p] >= 0.5) == side) for side in (True, False)}
     share = F.when(F.col("votes").isin(accepted), min(1.0, sample / 2 / max(1, total[True]))).otherwise(min(1.0, sample / 2 / max(1, total[False])))
-    chosen, _ = materialize(voted.where("votes >= 0 and key is not null").where(in_sample(F.col("key"), share, seed)), spark, "chosen")
+    chosen, _ = materialize(voted.where("votes >= 0").where(in_sample(F.col("key"), share, seed)), spark, "chosen")
     found = rows.join(sized(chosen), "key").select("votes", _packed_features("text").alias("x")).collect()
     if not found:
         return QualityModel(None, good)

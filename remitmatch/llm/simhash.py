@@ -45,6 +45,8 @@ ship_with_tasks(__name__)
 SEED = 42
 #: Shingles hashed at a time, so a very long text needs no more memory than a short one.
 CHUNK = 1 << 16
+#: Fingerprints that one task expands; their variants take up to 200 MB.
+EXPANDED_AT_ONCE = 5000
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -105,7 +107,9 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     if distance % 2:
         raise ValueError("the distance must be even, so that balls of half the distance meet exactly")
     flips = [_bits(p) for r in range(distance // 2 + 1) for p in combinations(range(64), r)]
-    ball = with_possible_neighbour(prints, distance).select("fp", F.explode(_longs(flips)).alias("flip")).select(
+    near, _ = materialize(with_possible_neighbour(prints, distance), prints.sparkSession, "near-fingerprints")
+    # Each row becomes some two thousand, so they are dealt out by number, not by size.
+    ball = near.repartition(near.count() // EXPANDED_AT_ONCE + 1).select("fp", F.explode(_longs(flips)).alias("flip")).select(
         "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("variant"))
     order = Window.partitionBy("variant").orderBy("fp")
     return ball.select(F.lag("fp").over(order).alias("src"), F.col("fp").alias("dst")).where("src is not null").distinct()

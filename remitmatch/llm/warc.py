@@ -13,13 +13,16 @@ Equal payloads are stored once. The page with the smallest id holds the
 response record, and the others are revisit records that name it.
 
 Defined results: a null page is an empty payload, a null url an empty target.
-Pages without an id are responses of their own. Repeated rows each get a record.
+Pages without an id are responses of their own. Repeated rows each get a record
+with an id of its own; the page's id is in the field ``Page-ID``.
 An empty table gives an empty result. Archives that hold no record at the start
 of a file yield nothing from that file.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,8 +39,12 @@ def _digest(payload: Column) -> Column:
     return F.sha2(payload.cast("binary"), 256)
 
 
-def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html") -> None:
-    """Write one record for each page to ``path``, an archive for each partition."""
+def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html", date: dt.datetime | None = None) -> None:
+    """Write one record for each page to ``path``, an archive for each partition.
+
+    ``date`` is when the pages were fetched, in UTC; now by default.
+    """
+    fetched = F.lit((date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ"))
     payload = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(F.col(key).cast("long").alias("id"), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", "").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", _digest(F.col("payload")))
@@ -49,16 +56,18 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     # A page crawled again under its id may hold another payload, so the id alone doesn't tell a revisit.
     told = rows.join(sized(revisits), ["id", "digest"], "left")
     again = F.col("original").isNotNull()
-    record_id = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     header = F.concat_ws(
         "\r\n",
         F.lit(MAGIC[:-2]),
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: "), record_id(F.col("id"))),
+        F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), F.uuid(), F.lit(">")),
+        F.concat(F.lit("WARC-Date: "), fetched),
+        F.concat(F.lit("Page-ID: "), F.col("id").cast("string")),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
         F.concat(F.lit("WARC-Payload-Length: "), F.octet_length("payload").cast("string")),
-        F.when(again, F.concat(F.lit("WARC-Refers-To: "), record_id(F.col("original")))),
+        F.when(again, F.concat(F.lit("WARC-Refers-To-Date: "), fetched)),
+        F.when(again, F.concat(F.lit("Refers-To-Page-ID: "), F.col("original").cast("string"))),
         F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.concat(F.lit("Content-Length: "), F.when(again, F.lit(0)).otherwise(F.octet_length("payload")).cast("string")),
     )
@@ -77,7 +86,7 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
     return pieces.select(
         F.col("_metadata.file_path").alias("file"),
         F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id")).alias("place"),
-        F.octet_length("value").alias("n"), head.alias("header"), F.col("value").cast("binary").alias("value"))
+        F.octet_length("value").alias("n"), F.xxhash64("value").alias("print"), head.alias("header"), F.col("value").cast("binary").alias("value"))
 
 
 def _reachable(chain: DataFrame) -> DataFrame:
@@ -104,11 +113,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     stated = F.when(length != "", length.cast("long"))
     body = F.expr("substring(value, cast(octet_length(header) + 3 as int), cast(least(content, 2147483647) as int))")
     facts = pieces.withColumn("content", stated).select(
-        "file", "place", "n", "content", start.alias("skip"),
+        "file", "place", "n", "print", "content", start.alias("skip"),
         F.when(F.col("content") + start <= F.col("n"), _digest(body)).alias("digest"),
         F.when(F.col("content").isNotNull(), F.struct(
-            _field("WARC-Type").alias("type"), _field("WARC-Record-ID").alias("id"), _field("WARC-Target-URI").alias("url"),
-            _field("WARC-Refers-To").alias("refers"), _field("WARC-Payload-Digest").alias("digest"), _field("WARC-Payload-Length").alias("length"))).alias("told"))
+            _field("WARC-Type").alias("type"), _field("Page-ID").alias("id"), _field("WARC-Target-URI").alias("url"),
+            _field("Refers-To-Page-ID").alias("refers"), _field("WARC-Payload-Digest").alias("digest"), _field("WARC-Payload-Length").alias("length"))).alias("told"))
     facts, _ = materialize(facts, spark, "warc-pieces")
     in_file = Window.partitionBy("file").orderBy("place")
     size = F.col("n") + len(MAGIC)
@@ -131,17 +140,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     whole = _payloads_in_pieces(pieces, facts, split) if not split.isEmpty() else None
     if whole is not None:
         records = records.join(whole, ["file", "at"], "left").withColumn("digest", F.coalesce("digest", "joined"))
-    number = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1)
-    refers = number(F.col("told.refers"))
-    page = number(F.col("told.id"))
     revisit = F.col("told.type") == "revisit"
     stated_digest = F.regexp_replace("told.digest", "^sha256:", "")
     return records.select(
-        F.when(page != "", page.cast("long")).alias("page_id"),
+        F.col("told.id").try_cast("long").alias("page_id"),
         F.when(revisit, F.col("told.length").try_cast("long")).otherwise(F.col("content")).alias("payload_bytes"),
         F.when(revisit, stated_digest).otherwise(F.col("digest")).alias("payload_digest"),
         F.col("told.type").alias("record_type"),
-        F.when(refers != "", refers.cast("long")).alias("refers_to"),
+        F.col("told.refers").try_cast("long").alias("refers_to"),
         F.col("told.url").alias("url"),
         (revisit | (stated_digest == F.col("digest"))).alias("intact"))
 
@@ -149,13 +155,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def _payloads_in_pieces(pieces: DataFrame, facts: DataFrame, records: DataFrame) -> DataFrame:
     """Digests of the payloads that hold magic texts and so were read in pieces.
 
-    The pieces of one record are put together in one task; it holds one page.
+    The archives are read again for these. Their pieces are told by length and hash,
+    as the order of pieces depends on how a read deals files to tasks. The pieces of
+    one record are put together in one task; it holds one page.
     """
     in_file = Window.partitionBy("file").orderBy("place")
     size = F.col("n") + len(MAGIC)
-    spans = facts.select("file", "place", (F.sum(size).over(in_file) - size - len(MAGIC)).alias("piece_at"))
-    hit = spans.join(records, "file").where("piece_at >= at and piece_at < next").select("file", "place", "piece_at", "at", "skip", "content")
-    parts = pieces.select("file", "place", "value").join(hit, ["file", "place"])
+    spans = facts.select("file", "n", "print", (F.sum(size).over(in_file) - size - len(MAGIC)).alias("piece_at"))
+    hit = spans.join(records, "file").where("piece_at >= at and piece_at < next").select("file", "n", "print", "piece_at", "at", "skip", "content")
+    hit, _ = materialize(hit, pieces.sparkSession, "warc-split-records")
+    same = ["file", "n", "print"]
+    values = pieces.select(*same, "value").join(sized(hit.select(*same).distinct()), same, "left_semi").dropDuplicates(same)
+    parts = values.join(hit, same)
     joined = parts.groupBy("file", "at", "skip", "content").agg(F.sort_array(F.collect_list(F.struct("piece_at", "value"))).alias("parts"))
     text = F.array_join(F.transform("parts", lambda p: F.hex(p["value"])), MAGIC.encode().hex().upper())
     body = F.expr("substring(block, cast(skip + 1 as int), cast(content as int))")

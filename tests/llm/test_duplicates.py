@@ -102,6 +102,12 @@ def test_near_copies_that_fill_many_cells_are_all_linked(spark):
     assert len(set((u[:4000] @ centres.T).argmax(1))) > 24
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(10)] + [(20, [1.0, 2.0, 3.0]), (21, [2.0, 4.0, 6.0]), (22, [1.0]), (23, [2.0]), (24, [-1.0])]
+    got = {r["vec_id"]: r for r in embedding_dedup.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert len(got) == 15 and [got[i]["component_id"] for i in (20, 21, 22, 23, 24)] == [20, 20, 22, 22, 24]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)], [(1, [1.0, 0.0], 0)]])
 def test_few_embeddings(spark, rows):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")

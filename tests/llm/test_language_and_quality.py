@@ -23,6 +23,17 @@ def test_language_of_odd_rows(spark):
     assert got[9004]["lang_pred"] == "en" and 0 <= got[9004]["score"] <= 1
 
 
+def test_digits_of_other_kinds_are_no_letters(spark):
+    model = language.train_language_model(spark.createDataFrame(documents(), SCHEMA))
+    assert [model.predict(t)[0] for t in ("½ ²", "12 ³", "Ⅷ", "_")] == ["und"] * 4 and model.predict("½ a")[0] != "und"
+
+
+def test_documents_without_ids_are_learned_from(spark):
+    docs = spark.createDataFrame(documents(), SCHEMA).withColumn("doc_id", F.lit(None).cast("long"))
+    assert language.train_language_model(docs).predict(prose("de", 60, 999))[0] == "de"
+    assert quality.train_quality_model(docs).score(prose("en", 50, 999)) > 0.5
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert language.train_language_model(none).predict("some text") == ("und", 0.0)

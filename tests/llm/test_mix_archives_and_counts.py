@@ -37,6 +37,13 @@ def test_grades_change_the_odds(spark):
     assert 0.15 < share[1] < 0.25 and 0.5 < share[3] < 0.7
 
 
+def test_documents_without_ids_draw_their_own_lots(spark):
+    docs = spark.createDataFrame(documents(900), SCHEMA).withColumn("doc_id", F.lit(None).cast("long"))
+    mix = mixing.mix_sources(docs, mixing.word_count("text"), grade=F.col("n_chars") % 3 + 1).groupBy("source").agg(
+        F.sum(F.col("mix.copies") * F.col("mix.size")).alias("taken"), F.first("mix.target").alias("target"))
+    assert all(abs(r["taken"] - r["target"]) < 100 for r in mix.collect())
+
+
 def test_excess_is_shared_by_weight():
     assert mixing.share_out(100, [1, 2, 3], [90, 90, 20]) == [80 / 3, 160 / 3, 20]
     assert mixing.share_out(100, [], []) == [] and mixing.share_out(10, [1, 1], [3, 3]) == [3, 3]
@@ -72,6 +79,25 @@ def test_archives_survive_record_starts_inside_pages(spark):
         assert r["intact"]
 
 
+def test_archives_read_with_other_partitions_than_at_first(spark):
+    """Executors may come and go between reading the archives and using the records. The record inside the pages is made up."""
+    fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    pages = [(i, "u", f"{i} " * 50 + fake + "tail") for i in range(200)] + [(5, "u", "again")]
+    path = scratch_dir(spark, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4), path)
+    records = warc.read_archives(spark, path)
+    before = spark.conf.get("spark.sql.files.minPartitionNum")
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "40")
+        got = records.collect()
+    finally:
+        spark.conf.set("spark.sql.files.minPartitionNum", before) if before else spark.conf.unset("spark.sql.files.minPartitionNum")
+    digests = sorted(hashlib.sha256(html.encode()).hexdigest() for _, _, html in pages)
+    assert sorted(r["payload_digest"] for r in got) == digests and all(r["intact"] for r in got)
+    heads = [r["value"] for r in spark.read.text(path).where("value like 'WARC-Record-ID%' or value like 'WARC-Date%'").collect()]
+    assert len(set(h for h in heads if "ID" in h)) == 201 and sum(h.startswith("WARC-Date: 2") for h in heads) == 201
+
+
 def test_pages_crawled_twice_under_one_id_keep_both_payloads(spark):
     old, new = "<p>old</p>" * 20, "<p>new</p>" * 20
     pages = spark.createDataFrame([(1, "http://a/", old), (2, "http://b/", old), (2, "http://b/", new)], "page_id long, url string, html string")
@@ -135,6 +161,12 @@ def test_benchmark_items_with_edits_are_found(spark):
     assert decontamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_items_are_not_found_inside_words(spark):
+    docs = spark.createDataFrame([(1, "We concatenate."), (2, "A cat!"), (3, "cat"), (3, "cat")], "doc_id long, text string")
+    got = decontamination.contaminated(docs, spark.createDataFrame([(1, "Cat")], "item_id long, text string"))
+    assert sorted(r["doc_id"] for r in got.collect()) == [2, 3, 3]
+
+
 def test_urls(spark):
     urls = [None, "no scheme", "http://ES.Example.ORG/es/1", "http://example.org/en/12", "http://a.org/x", "http://a.org", "http://b.com/de/?q=1",
             "https://m.casino-win.example.net/en/5", "https://library.example.net/en/5", "x://notexample.org/es/"]
