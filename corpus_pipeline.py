@@ -15,19 +15,26 @@ from remitmatch.llm.tables import limit_text_batches, without_ids
 from remitmatch.session import materialize
 
 
-#: Tells the rows of a stage's input apart, also where ids are missing or repeated.
-ROW = "_row"
+def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a new column that tells rows apart, also where ids are missing or repeated, and its name.
 
-
-def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``ROW``, written once so that every use sees the same numbers."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), spark, "numbered")[0]
+    Written once so that every use sees the same numbers.
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), spark, "numbered")[0], row
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a recognisable language.
+
+    Where no document has a language label, there is nothing to recognise: all with a letter stay.
+    """
     limit_text_batches(spark)
     model = language.train_language_model(docs)
+    if not model.members:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.predicted_language(model, "text")["lang_pred"] != language.UNDETERMINED)
 
 
@@ -40,27 +47,27 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the first with the smallest id, or without any id the first."""
     limit_text_batches(spark)
-    rows = numbered(spark, docs)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    rows, row = numbered(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     groups = simhash.simhash_groups(rows.select("text", place.alias("place")), shingle=4, distance=4, key="place")
-    copies, _ = materialize(groups.where(f"doc_id.{ROW} <> component_id.{ROW}").select(f"doc_id.{ROW}"), spark, "copies")
-    return without_ids(rows, copies, ROW).drop(ROW)
+    copies, _ = materialize(groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias(row)), spark, "copies")
+    return without_ids(rows, copies, row).drop(row)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     limit_text_batches(spark)
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    rows = numbered(spark, docs)
-    found = decontamination.contaminated(rows, benchmark, key=ROW).select(F.col("doc_id").alias(ROW)).distinct()
+    rows, row = numbered(spark, docs)
+    found = decontamination.contaminated(rows, benchmark, key=row).select(F.col("doc_id").alias(row)).distinct()
     leaks, _ = materialize(found, spark, "leaks")
-    return without_ids(rows, leaks, ROW).drop(ROW)
+    return without_ids(rows, leaks, row).drop(row)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the mix, with the number of ``copies`` each is repeated."""
+    """The documents in the mix, with the number of ``copies`` each is repeated, in place of a column of that name."""
     mix = mixing.mix_sources(docs, mixing.word_count("text"))
-    return mix.where("mix.copies > 0").select(*docs.columns, F.col("mix.copies").alias("copies"))
+    return mix.where("mix.copies > 0").select(*(c for c in docs.columns if c != "copies"), F.col("mix.copies").alias("copies"))
 
 
 STAGES = [
