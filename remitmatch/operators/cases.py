@@ -4,10 +4,11 @@ note, the evidence text and the late flag."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmatch.functions.text import null_safe_true, spread_null_key
+from remitmatch.operators.linking import reference_key
 
 # Columns of a case, in output order.
 CASE_COLUMNS = [
@@ -70,12 +71,25 @@ def payment_cases(links: DataFrame, invoices: DataFrame) -> DataFrame:
 
     ``links``: distinct payments with their resolved ``invoice_id`` and
     ``link_by`` (see :func:`remitmatch.operators.linking.link_payments`).
-    ``invoices``: :func:`annotated_invoices`. The invoice payload is joined
-    once, on the resolved id; orphans keep a spread key so they do not pile
-    up in one partition. Returns :data:`CASE_COLUMNS` plus ``link_by``,
-    ``note_scope``, ``invoice_date`` and ``received_at``.
+    ``invoices``: :func:`annotated_invoices`. Returns :data:`CASE_COLUMNS` plus
+    ``link_by``, ``note_scope``, ``invoice_date`` and ``received_at``.
     """
-    pay = links.select(
+    return _cases(links, F.col("invoice_id"), invoices, F.col("invoice_id"), link_by=F.col("link_by"))
+
+
+def cases_by_reference(payments: DataFrame, linked: DataFrame, invoices: DataFrame) -> DataFrame:
+    """:func:`payment_cases` of distinct payments with ``invoice_ref`` and ``po_ref`` that are not linked yet.
+
+    ``linked`` has the references that link
+    (:func:`remitmatch.operators.linking.linked_references`). Invoices and notes are
+    joined to these, which are short, so whole payments are shuffled only once.
+    """
+    return _cases(payments, reference_key(), linked.join(invoices, "invoice_id"), F.col("reference_key"))
+
+
+def _cases(payments: DataFrame, key: Column, invoices: DataFrame, invoice_key: Column, link_by: Column | None = None) -> DataFrame:
+    """Payments left-joined to invoices. Payments without a key get a spread one, so they do not pile up in one partition."""
+    pay = payments.select(
         F.col("seq").alias("payment_seq"),
         "payment_id",
         "payment_date",
@@ -84,12 +98,11 @@ def payment_cases(links: DataFrame, invoices: DataFrame) -> DataFrame:
         F.col("currency").alias("paid_currency"),
         F.col("amount").alias("paid_amount"),
         "received_at",
-        "link_by",
-        spread_null_key(F.col("invoice_id"), F.col("seq")).alias("_k"),
+        *([] if link_by is None else [link_by.alias("link_by")]),
+        spread_null_key(key, F.col("seq")).alias("_k"),
     )
-    inv = invoices.withColumnRenamed("invoice_id", "_inv_id")
-    joined = pay.join(inv, F.col("_k") == F.col("_inv_id"), "left")
-    cases = joined.select(*PAYMENT_SIDE, F.col("_inv_id").alias("invoice_id"), "link_by", *INVOICE_SIDE)
+    joined = pay.join(invoices.withColumn("_inv_key", invoice_key), F.col("_k") == F.col("_inv_key"), "left")
+    cases = joined.select(*PAYMENT_SIDE, "invoice_id", "link_by", *INVOICE_SIDE)
     return cases.withColumns({"evidence": evidence(), "is_late": late_flag()})
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from remitmatch.config import EXPLORATORY_RULES, UNMATCHED
 from remitmatch.functions.text import AFTER, BEFORE, first_token, null_safe_true
 from remitmatch.operators.classify import case_status
+from remitmatch.operators.notes import first_vendor_note, vendor_tokens
 
 
 def _first(text: F.Column, pattern: str, group: int = 0) -> F.Column:
@@ -108,13 +109,10 @@ def notes_fanout_join(matched: DataFrame, routed_notes: DataFrame) -> DataFrame:
     return j.select(*matched.columns, note["text"].alias("note_text"), note["source"].alias("note_source"))
 
 
-def fill_vendor_notes(rows: DataFrame, vendor_notes: DataFrame) -> DataFrame:
+def fill_vendor_notes(rows: DataFrame, vendor_notes: DataFrame, invoices: DataFrame) -> DataFrame:
     """For rows without a note, the first vendor-level note (by seq) whose text
-    contains the vendor's first word; then the evidence text."""
-    from remitmatch.operators.notes import first_vendor_note
-
-    tokens = rows.select(first_token(F.col("vendor")).alias("token")).where(F.col("token").isNotNull()).distinct()
-    picked = first_vendor_note(vendor_notes, tokens).select(F.col("token").alias("_tok"), F.col("note").alias("_nv"))
+    contains the vendor's first word; then the evidence text. ``invoices`` has all vendors."""
+    picked = first_vendor_note(vendor_notes, vendor_tokens(invoices)).select(F.col("token").alias("_tok"), F.col("note").alias("_nv"))
     with_tok = rows.withColumn("_t", first_token(F.col("vendor")))
     j = with_tok.join(picked, F.col("_t") == F.col("_tok"), "left")
     missing = F.col("note_text").isNull()

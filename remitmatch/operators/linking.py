@@ -9,7 +9,7 @@ spread join key, so they do not pile up in one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmatch.config import DEFAULT_CONFIG, ReconConfig
@@ -66,9 +66,15 @@ def link_payments(pay: DataFrame, by_id: DataFrame, by_po: DataFrame, salt: str
     )
 
 
-def linked_invoice_ids(payments: DataFrame, ids: DataFrame, po_targets: DataFrame,
-                       config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Distinct invoice ids that at least one payment links to.
+def reference_key() -> Column:
+    """What a reference names, as one value: its invoice id and PO; null if it names neither."""
+    named = F.coalesce("invoice_ref", "po_ref").isNotNull()
+    return F.when(named, F.concat_ws("|", F.coalesce("invoice_ref", F.lit("")), F.coalesce("po_ref", F.lit(""))))
+
+
+def linked_references(payments: DataFrame, ids: DataFrame, po_targets: DataFrame,
+                      config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The distinct ``reference_key`` values that link, with their ``invoice_id`` and ``link_by``.
 
     Repeated rows link where their original does, so this needs no
     deduplication: it reads only the reference, keeps the distinct
@@ -82,4 +88,4 @@ def linked_invoice_ids(payments: DataFrame, ids: DataFrame, po_targets: DataFram
         .withColumn("_salt", F.xxhash64("invoice_ref", "po_ref"))
     )
     linked = link_payments(refs, ids.select("invoice_id"), po_targets.select("po_key", "invoice_id"), salt="_salt")
-    return linked.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
+    return linked.where(F.col("invoice_id").isNotNull()).select(reference_key().alias("reference_key"), "invoice_id", "link_by")

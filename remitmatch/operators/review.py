@@ -49,7 +49,7 @@ def link_features(cases: DataFrame, unknown_payer: str) -> DataFrame:
     a, b = F.col("invoice_amount"), F.col("paid_amount")
     ratio = F.when(a.isNotNull() & b.isNotNull() & (F.greatest(a, b) != 0),
                    F.least(a, b).cast("double") / F.greatest(a, b).cast("double"))
-    flag = lambda c: F.coalesce(c, F.lit(False)).cast("double")
+    flag = lambda c: F.coalesce(c, F.lit(False)).cast("double")
     return cases.select(
         F.col("payment_seq").alias("seq"), "payment_id", "invoice_id",
         F.col("confidence").cast("double").alias("confidence"),

@@ -403,7 +403,7 @@ def invoice_centric_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fanout_rows(r: Reconciler) -> DataFrame:
     notes = exploratory.raw_text_ids(r.tables.notes, _cfg.id_digits)
     rows = exploratory.notes_fanout_join(_invoice_centric(r), notes)
-    return exploratory.fill_vendor_notes(rows, notes.where(F.col("scope") == "vendor"))
+    return exploratory.fill_vendor_notes(rows, notes.where(F.col("scope") == "vendor"), r.invoices_distinct)
 
 
 def notes_fanout_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from remitmatch.operators import rewrite as rewrite_ops
 from remitmatch.operators.classify import case_status
 from remitmatch.operators.dedup import dedup_rows, first_row_per_key
 from remitmatch.operators.explain import explanation
-from remitmatch.operators.linking import link_payments, linked_invoice_ids, po_winners, with_references
+from remitmatch.operators.linking import link_payments, linked_references, po_winners, with_references
 from remitmatch.operators.scoring import match_confidence, remaining_balance
 from remitmatch.sources.tables import Tables, read_tables
 
@@ -79,10 +79,15 @@ class Reconciler:
         return link_payments(self.payment_refs, ids, self.po_targets)
 
     @cached_property
-    def linked_invoice_ids(self) -> DataFrame:
-        """Distinct invoice ids some payment links to (a light plan of its own)."""
+    def linked_references(self) -> DataFrame:
+        """What references name, where that links to an invoice (a light plan of its own)."""
         ids = self.invoice_first.select("invoice_id")
-        return linked_invoice_ids(self.tables.payments, ids, self.po_targets, self.config)
+        return linked_references(self.tables.payments, ids, self.po_targets, self.config)
+
+    @cached_property
+    def linked_invoice_ids(self) -> DataFrame:
+        """Distinct invoice ids some payment links to."""
+        return self.linked_references.select("invoice_id").distinct()
 
     @cached_property
     def linked_payments(self) -> DataFrame:
@@ -120,7 +125,7 @@ class Reconciler:
 
     @cached_property
     def payment_cases(self) -> DataFrame:
-        return case_ops.payment_cases(self.links, self.annotated_invoices)
+        return case_ops.cases_by_reference(self.payment_refs, self.linked_references, self.annotated_invoices)
 
     @cached_property
     def cases(self) -> DataFrame:

@@ -349,6 +349,19 @@ icm AS (SELECT i.invoice_id, coalesce(a.payment_id, b.payment_id) AS payment_id,
   FROM idd i LEFT JOIN lr a ON a.ir = i.invoice_id LEFT JOIN lr b ON b.pr = i.po_number)
 """
 INVOICE_CENTRIC_MATCH_SQL = _with(_BASE, _LENIENT) + "SELECT * FROM icm"
+NOTES_FANOUT_JOIN_SQL = _with(_BASE, _LENIENT, _NOTES) + rf""", wide AS (
+  SELECT i.invoice_id, i.vendor, i.po_number, coalesce(a.payment_id, b.payment_id) AS payment_id, coalesce(a.payer_name, b.payer_name) AS payer_name,
+    coalesce(a.currency, b.currency) AS paid_currency, coalesce(a.amount, b.amount) AS paid_amount, coalesce(a.reference, b.reference) AS reference
+  FROM idd i LEFT JOIN lr a ON a.ir = i.invoice_id LEFT JOIN lr b ON b.pr = i.po_number),
+ln AS (SELECT *, 'INV-' || nullif(regexp_extract(text, '(?i)(?:^|{_NW})INV-?([0-9]{{8}})(?:$|[^0-9])', 1), '') AS i, {_po_ref('text')} AS p FROM notes),
+fan AS (SELECT w.*, CASE WHEN x.seq IS NOT NULL THEN x.text ELSE y.text END AS note_text, CASE WHEN x.seq IS NOT NULL THEN x.source ELSE y.source END AS note_source,
+  nullif(lower(regexp_extract(vendor, '[^\s\x{{0B}}\p{{Z}}\x{{85}}\x{{1C}}-\x{{1F}}]+', 0)), '') AS token
+  FROM wide w LEFT JOIN ln x ON x.i = w.invoice_id LEFT JOIN ln y ON y.p = w.po_number),
+tn AS (SELECT t.token, arg_min({{'t': n.text, 's': n.source}}, n.seq) AS n FROM (SELECT DISTINCT token FROM fan WHERE token IS NOT NULL) t
+  JOIN ln n ON n.i IS NULL AND n.p IS NULL AND contains(lower(n.text), t.token) GROUP BY t.token),
+filled AS (SELECT fan.* REPLACE (CASE WHEN note_text IS NULL THEN tn.n.t ELSE note_text END AS note_text,
+  CASE WHEN note_text IS NULL THEN tn.n.s ELSE note_source END AS note_source) FROM fan LEFT JOIN tn ON tn.token = fan.token)
+SELECT invoice_id, payment_id, payer_name, paid_currency, paid_amount, note_text, note_source, coalesce(reference, '') || coalesce(note_text, '') AS evidence FROM filled"""
 APPEND_ORPHANS_SQL = _with(_BASE, _LENIENT) + """SELECT payment_id, payer_name, currency AS paid_currency,
   amount AS paid_amount, reference, 'Unmatched' AS status
 FROM pd WHERE payment_id NOT IN (SELECT payment_id FROM icm WHERE payment_id IS NOT NULL)"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitmatch.config import DEFAULT_CONFIG, ReconConfig
+from remitmatch.operators.cases import payment_cases
 from remitmatch.operators.records import RECORD_COLUMNS
 from remitmatch.plans.keyed_table import merge, read_table, table_exists
 from remitmatch.plans.reconcile import Reconciler
@@ -72,6 +73,10 @@ class ReviewedReconciler(Reconciler):
         }).drop("known_id")
         return materialize(resolved, links.sparkSession, "reviewed-links")[0]
 
+    @cached_property
+    def payment_cases(self) -> DataFrame:
+        return payment_cases(self.links, self.annotated_invoices)
+
     @cached_property
     def linked_invoice_ids(self) -> DataFrame:
         return self.links.where("invoice_id is not null").select("invoice_id").distinct()

@@ -3,6 +3,7 @@ joins, Python runs only for the similarity score, and filters reach the
 Parquet scan."""
 
 import os
+import re
 
 from remitmatch.plans import batch, jobs
 
@@ -28,5 +29,19 @@ def test_cutoff_is_pushed_to_the_scan(spark, data_root):
 
 
 def test_scans_prune_columns(spark, data_root):
-    plan = _plan(jobs.monthly_receipts(spark, os.path.join(data_root, "sf0.001")))
-    assert "ReadSchema" in plan
+    plan = _plan(jobs.reference_forms(spark, os.path.join(data_root, "sf0.001")))
+    assert re.findall(r"ReadSchema: struct<(.*?)>", plan) == ["reference:string"]
+
+
+def test_whole_payments_are_shuffled_twice(spark, data_root):
+    """Once to drop repeated rows, and once to join them with what their references name."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = jobs.reconciliation_records(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution()
+        text = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert len(inputs) > 10
+    assert sum("payer_name#" in columns and "reference#" in columns and "status#" not in columns for columns in inputs) == 2

@@ -3,6 +3,7 @@ from the same tables, on the small sample and on the sample with odd rows
 (nulls, repeated rows, repeated keys)."""
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -57,6 +58,7 @@ CASES = {
     "extract_ids_lenient": ref.EXTRACT_IDS_LENIENT_SQL,
     "append_orphans": ref.APPEND_ORPHANS_SQL,
     "invoice_centric_match": ref.INVOICE_CENTRIC_MATCH_SQL,
+    "notes_fanout_join": ref.NOTES_FANOUT_JOIN_SQL,
     "orphan_records": ref.ORPHAN_RECORDS_SQL,
     "column_profile": ref.COLUMN_PROFILE_SQL,
     "vendor_statement": ref.VENDOR_STATEMENT_SQL,
@@ -75,7 +77,11 @@ def test_quarantine_matches_reference_sql(spark, data_root, tmp_path, name, samp
     actual = rows_of(getattr(batch, name)(spark, data_dir, str(tmp_path / "out")))
     sql = ref.QUARANTINE_INVOICES_SQL if name == "quarantine_invoices" else ref.QUARANTINE_PAYMENTS_SQL
     assert_same_rows(actual, duckdb_rows(data_dir, sql))
-    assert (tmp_path / "out" / "clean").exists()
+    table = name.removeprefix("quarantine_")
+    failed = {r[0] for r in actual}
+    clean = spark.read.parquet(str(tmp_path / "out" / "clean"))
+    expected = Counter({row: n for row, n in duckdb_rows(data_dir, f"SELECT seq, {table[:-1]}_id, amount FROM {table}").items() if row[0] not in failed})
+    assert_same_rows(rows_of(clean.select("seq", f"{table[:-1]}_id", "amount")), expected)
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
