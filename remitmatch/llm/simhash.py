@@ -108,8 +108,9 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
         raise ValueError("the distance must be even, so that balls of half the distance meet exactly")
     flips = [_bits(p) for r in range(distance // 2 + 1) for p in combinations(range(64), r)]
     near, _ = materialize(with_possible_neighbour(prints, distance), prints.sparkSession, "near-fingerprints")
-    # Each row becomes some two thousand, so they are dealt out by number, not by size.
-    ball = near.repartition(near.count() // EXPANDED_AT_ONCE + 1).select("fp", F.explode(_longs(flips)).alias("flip")).select(
+    # Each row becomes some two thousand, so they are dealt out by number, not by size. From a single
+    # partition Spark would not shuffle the variants either, and one task would compare them all.
+    ball = near.repartition(near.count() // EXPANDED_AT_ONCE + 2).select("fp", F.explode(_longs(flips)).alias("flip")).select(
         "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("variant"))
     order = Window.partitionBy("variant").orderBy("fp")
     return ball.select(F.lag("fp").over(order).alias("src"), F.col("fp").alias("dst")).where("src is not null").distinct()
