@@ -2,7 +2,7 @@
 character n-grams of host and path.
 
 The regression learns from a small table of labelled URLs, so unseen hosts are
-judged by the words they are made of. Everything runs on DataFrame operations.
+judged by the parts of their names. Everything runs on DataFrame operations.
 
 Defined results: a null url, or one without ``://``, has an empty host and path;
 no rule fits it and it is allowed. Repeated rows get equal verdicts. An empty
@@ -12,6 +12,7 @@ table gives an empty result. Columns other than those named are ignored.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -19,28 +20,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words that name a site's trade, for the labelled table below.
-BLOCKED_WORDS = (
-    "casino", "poker", "slots", "jackpot", "bets", "betting", "lottery",
-    "pills", "viagra", "pharma-deals", "weight-loss", "payday-loans", "quick-loans",
-    "ads", "adserver", "click-track", "tracker", "popunder", "banner-ads",
-    "porn", "xxx-video", "adult-cams", "escort", "warez", "cracked-keygen", "torrent-free", "replica-watches", "seo-links",
-)
-ALLOWED_WORDS = (
-    "news", "library", "museum", "weather", "science", "history", "recipes", "garden", "university", "school",
-    "docs", "wiki", "city", "travel", "music", "theater", "physics", "letters", "journal", "gazette",
-    "health", "medicine", "charity", "council", "parliament", "railway", "harbour", "forest", "rivers", "planet",
-    "tionsand", "anther", "inghouse", "mentor", "lichten", "ersten", "heather", "northern", "ouest",
-    "antique", "stone", "winter", "chest", "pillar", "betterment", "adsorption", "tracing", "linker", "tablet",
-)
-#: Frames that both kinds of words are put in, so only the words tell them apart.
-FRAMES = ("www.{}.example.com/en/12", "{}.example.net/de/734.html", "m.{}.example.org/fr/51/", "blog.{}.example.com/es/9")
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """The small training table: ``site`` (host and path) and ``label``, 1 to block.
 
+    It is kept in ``labelled_urls.txt``. Each host stands there once, so rows
+    left out of the training are hosts the model has not seen.
+    """
+    lines = files(__package__).joinpath("labelled_urls.txt").read_text(encoding="utf-8").splitlines()
+    rows = [line.split(" ", 1) for line in lines if line and not line.startswith("#")]
+    return spark.createDataFrame([(site, float(verdict == "block")) for verdict, site in rows], "site string, label double")
+
+
+#: Ordinary surroundings of a site's name, which say nothing about what it offers.
+FRAMES = ("{}.com/en/0", "www.{}.net/fr/0.html", "m.{}.org/es/0/", "blog.{}.com/de/0")
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small training table: ``site`` (host and path) and ``label``, 1 to block."""
-    rows = [(frame.format(w), label) for words, label in ((BLOCKED_WORDS, 1.0), (ALLOWED_WORDS, 0.0)) for w in words for frame in FRAMES]
-    return spark.createDataFrame(rows, "site string, label double")
+
+def with_plain_frames(labelled: DataFrame) -> DataFrame:
+    """Every labelled site, and its name again in each of ``FRAMES``, so that endings
+    like ``.com`` and numbered pages don't decide about names the model hasn't seen."""
+    name = F.regexp_extract("site", r"^(?:www\.)?([^/]*?)(?:\.[a-z]{2,4})+(?:/|$)", 1)
+    framed = [F.concat(F.lit(before), name, F.lit(after)) for before, after in (frame.split("{}") for frame in FRAMES)]
+    return labelled.select("label", F.explode(F.array("site", *framed)).alias("site"))
 
 
 def host_of(url: Column) -> Column:
@@ -56,18 +56,30 @@ def path_of(url: Column) -> Column:
 def ngrams(site: Column, sizes: Sequence[int] = (3, 4, 5)) -> Column:
     """Distinct character n-grams of host and path; digits count as one character, 0."""
     text = F.concat(F.lit("^"), F.regexp_replace(site, "[0-9]+", "0"), F.lit("$"))
-    cut = lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i: F.substring(text, i, F.lit(n)))
-    return F.array_distinct(F.concat(*(cut(n) for n in sizes)))
+
+    def cut(letters: Column) -> Column:
+        def of(n: int) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.size(letters) - n + 1, F.lit(1)))
+            return F.transform(starts, lambda i: F.array_join(F.slice(letters, i, n), ""))
+        return F.concat(*(of(n) for n in sizes))
+
+    # As a lambda's argument the letters are split once per url, not once per n-gram.
+    return F.array_distinct(F.element_at(F.transform(F.array(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))), cut), 1))
 
 
 def _hashed(sites: DataFrame, bits: int = 14) -> DataFrame:
     return HashingTF(numFeatures=1 << bits, binary=True, inputCol="grams", outputCol="features").transform(sites)
 
 
-def train_url_model(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit on a small table with ``site`` and ``label``."""
-    rows = _hashed(labelled.select("label", ngrams(F.col("site")).alias("grams")))
-    return LogisticRegression(regParam=0.002, maxIter=60).fit(rows)
+def train_url_model(labelled: DataFrame, caution: float = 2.0) -> LogisticRegressionModel:
+    """Fit on a small table with ``site`` and ``label``.
+
+    A wanted site counts ``caution`` times as much as an unwanted one, since
+    wrongly blocked pages are lost while others can still be filtered by their text.
+    """
+    weight = F.when(F.col("label") == 1.0, 1.0).otherwise(caution)
+    rows = _hashed(with_plain_frames(labelled).select("label", weight.alias("weight"), ngrams(F.col("site")).alias("grams")))
+    return LogisticRegression(regParam=0.002, maxIter=60, weightCol="weight").fit(rows)
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:

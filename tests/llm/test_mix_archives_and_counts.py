@@ -4,7 +4,7 @@ import hashlib
 import os
 import random
 import textwrap
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -178,12 +178,41 @@ def test_urls(spark):
     assert (got[2]["host"], got[6]["path"], got[0]["host"], got[1]["path"]) == ("es.example.org", "/de/", "", "")
 
 
+def verdicts(urls, model):
+    return {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(urls, model).collect()}
+
+
 def test_hosts_outside_the_training_table_are_judged_by_their_parts(spark):
-    unwanted, wanted = ["casino-win", "free-bets", "cheap-pills", "ads-track"], ["theren", "thering"]
-    assert not {*unwanted, *wanted} & {*url_filter.BLOCKED_WORDS, *url_filter.ALLOWED_WORDS}
+    unwanted = ["casino-win", "free-bets", "cheap-pills", "ads-track", "spam-farm", "bet365", "roulette-royal"]
+    wanted = ["theren", "thering", "harbour-history", "village-school"]
+    table = url_filter.labelled_urls(spark)
+    assert not [r["site"] for r in table.collect() if any(name in r["site"] for name in unwanted + wanted)]
     df = spark.createDataFrame([(name, f"https://m.{name}.example.net/en/5") for name in unwanted + wanted], "page_id string, url string")
-    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(df, url_filter.train_url_model(url_filter.labelled_urls(spark))).collect()}
-    assert got == {**dict.fromkeys(unwanted, "block"), **dict.fromkeys(wanted, "allow")}
+    assert verdicts(df, url_filter.train_url_model(table)) == {**dict.fromkeys(unwanted, "block"), **dict.fromkeys(wanted, "allow")}
+
+
+def test_url_model_on_held_out_hosts(spark):
+    rows = url_filter.labelled_urls(spark).collect()
+    right = {0.0: [], 1.0: []}
+    for fold in range(3):
+        model = url_filter.train_url_model(spark.createDataFrame([r for i, r in enumerate(rows) if i % 3 != fold]).coalesce(1))
+        held_out = {r["site"]: r["label"] for i, r in enumerate(rows) if i % 3 == fold}
+        urls = spark.createDataFrame([(site, "https://" + site) for site in held_out], "page_id string, url string")
+        for site, verdict in verdicts(urls, model).items():
+            right[held_out[site]].append((verdict == "block") == (held_out[site] == 1.0))
+    assert sum(map(len, right.values())) == len(rows)
+    assert sum(right[0.0]) >= 0.9 * len(right[0.0])
+    assert sum(right[1.0]) >= 0.6 * len(right[1.0])
+
+
+def test_empty_repeated_and_very_long_urls(spark):
+    model = url_filter.train_url_model(url_filter.labelled_urls(spark))
+    long = "https://a.com/" + "garden/" * 30000
+    rows = [(1, long), (1, long), (None, "https://jackpot-casino-slots.net/"), (None, "https://jackpot-casino-slots.net/"), (2, "https://?q")]
+    df = spark.createDataFrame(rows, "page_id long, url string")
+    assert url_filter.judge_urls(df.where("page_id = 9"), model, URL_RULES).collect() == []
+    got = [(r["page_id"], r["host"], len(r["path"]), r["verdict"]) for r in url_filter.judge_urls(df, model).collect()]
+    assert Counter(got) == Counter({(1, "a.com", len(long) - 13, "allow"): 2, (None, "jackpot-casino-slots.net", 1, "block"): 2, (2, "", 0, "allow"): 1})
 
 
 def test_licenses(spark):
