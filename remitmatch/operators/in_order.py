@@ -23,12 +23,12 @@ def in_ranges(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     return materialize(ranged, rows.sparkSession, "ranges")[0]
 
 
-def _with_other_ranges(ranged: DataFrame, group: list[str], inside: Column, carried: Column, frame: tuple[int, int]) -> DataFrame:
-    """``ranged`` with ``carried``, an aggregate over the ``inside`` of the group's ranges in ``frame``."""
+def _with_other_ranges(ranged: DataFrame, group: list[str], inside: Column, carried: Column, parts: Column) -> DataFrame:
+    """``ranged`` with ``carried``, an aggregate over the ``inside`` of the group's ranges that come earlier in the order ``parts``."""
     of_group = Window.partitionBy(*group)
     crossing = (
         ranged.groupBy("part", *group).agg(inside.alias("inside"))
-        .withColumns({"ranges": F.count(F.lit(1)).over(of_group), "carried": carried.over(of_group.orderBy("part").rowsBetween(*frame))})
+        .withColumns({"ranges": F.count(F.lit(1)).over(of_group), "carried": carried.over(of_group.orderBy(parts).rowsBetween(Window.unboundedPreceding, -1))})
         .where("ranges > 1").select(F.col("part").alias("at_part"), *[F.col(g).alias(f"at_{g}") for g in group], "carried")
     )
     same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"at_{g}")) for g in group], F.col("part") == F.col("at_part"))
@@ -40,14 +40,18 @@ def running_total(ranged: DataFrame, group: list[str], order: list[str], value:
 
     ``order`` must tell the rows of a group apart. ``ranged`` comes from :func:`in_ranges`.
     """
-    rows = _with_other_ranges(ranged, group, F.sum(value), F.sum("inside"), (Window.unboundedPreceding, -1))
+    rows = _with_other_ranges(ranged, group, F.sum(value), F.sum("inside"), F.asc("part"))
     here = F.sum(value).over(Window.partitionBy("part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     return rows.withColumn(name, here + F.coalesce("carried", F.lit(0))).drop("carried")
 
 
 def next_value(ranged: DataFrame, group: list[str], order: list[str], value: str, name: str) -> DataFrame:
-    """Add the first non-null ``value`` of the group's rows from each row on."""
+    """Add the first non-null ``value`` of the group's rows from each row on.
+
+    Rows are read backwards, since a window that reaches to the end of its group is computed anew for every row.
+    """
     first = F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
-    rows = _with_other_ranges(ranged, group, first, F.first("inside", ignorenulls=True), (1, Window.unboundedFollowing))
-    here = F.first(value, ignorenulls=True).over(Window.partitionBy("part", *group).orderBy(*order).rowsBetween(0, Window.unboundedFollowing))
+    rows = _with_other_ranges(ranged, group, first, F.last("inside", ignorenulls=True), F.desc("part"))
+    backwards = Window.partitionBy("part", *group).orderBy(*[F.desc(c) for c in order])
+    here = F.last(value, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     return rows.withColumn(name, F.coalesce(here, "carried")).drop("carried")

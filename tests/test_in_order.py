@@ -33,6 +33,14 @@ def test_hot_group_spans_ranges(spark):
             assert got[at]["next"] == next((m for _, _, m in own[k:] if m is not None), None)
 
 
+def test_looking_ahead_reads_a_large_group_once(spark):
+    """A window up to the end of its group takes a time that grows with the square of the group."""
+    ranged = in_ranges(spark.range(2000).selectExpr("'g' AS g", "id AS at", "if(id % 100 = 99, id, null) AS mark"), ["g"], ["at"])
+    ahead = next_value(ranged, ["g"], ["at"], "mark", "next")
+    assert ahead.where("next = at - at % 100 + 99").count() == 2000
+    assert "currentrow$(), unboundedfollowing" not in ahead._jdf.queryExecution().toString().lower()
+
+
 def test_last_balance_is_invoiced_minus_paid(spark):
     invoices = [invoice(f"INV-{1000 + i}", "Hot Vendor" if i % 3 == 0 else f"V{i}", i, seq=i) for i in range(300)]
     payments = [payment(f"PAY-{i}", "x", i % 7, f"INV-{1000 + i}", seq=i) for i in range(0, 300, 2)]
