@@ -1,69 +1,28 @@
 """Alerts for invoices that pass their due date without a payment, from the payment stream.
 
-Each invoice is a key with a timer at its deadline, the end of its due date. The
-clock is the latest arrival time read so far. A payment that arrived before the
-deadline clears the invoice; otherwise its timer goes off when the clock gets there.
-Spark keeps keys and timers in its state store, so a run that starts again on the
-same checkpoint goes on where the last one stopped. An invoice leaves the state as
-soon as it is settled or reported.
+The clock is the day of the latest arrival read so far. A payment that arrives on or
+before the due date clears its invoice. When the clock moves on, the invoices that
+fell due in between are compared with the cleared ones, and those left are reported.
+
+Payments come in the order of their arrival, so all that could clear an invoice have
+been read by then. What a batch clears and where it leaves the clock is kept beside
+the checkpoint under the batch's number. A batch that runs again after a stop
+replaces its own rows, and each due date is looked at by one batch only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from remitmatch.config import DEFAULT_CONFIG, ReconConfig
-from remitmatch.functions.shipping import ship_with_tasks
 from remitmatch.operators.dedup import dedup_rows, first_row_per_key
 from remitmatch.operators.linking import link_payments, po_winners, with_references
 from remitmatch.plans.keyed_table import folder_exists
 from remitmatch.session import materialize, remove_scratch
 from remitmatch.streaming.arrivals import payment_stream, read_batch_output, run_to_end, write_batch_output
 
-ship_with_tasks(__name__)
-
 ALERT_COLUMNS = "invoice_id string, vendor string, due_date date, currency string, amount decimal(18,2)"
-#: Event time of the invoices themselves; before any payment, so it never moves the clock.
-OPENING = 1
-
-
-def _micros(wall_clock: Column) -> Column:
-    """Microseconds since 1970 of a time without zone, whatever the session's zone."""
-    return F.unix_micros(F.concat(wall_clock.cast("string"), F.lit("Z")).cast("timestamp"))
-
-
-def watch(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Follow one invoice. ``deadline`` is set in the event that opens it, ``arrived`` in its payments."""
-    alert = pd.DataFrame({"invoice_id": [key[0]]})
-    if state.hasTimedOut:
-        state.remove()
-        yield alert
-        return
-    deadline = state.get[0] if state.exists else None
-    first = None
-    for rows in events:
-        opened, arrived = rows["deadline"].dropna(), rows["arrived"].dropna()
-        deadline = int(opened.iloc[0]) if len(opened) else deadline
-        first = min(int(arrived.min()), first or int(arrived.min())) if len(arrived) else first
-    if deadline is None:
-        return
-    # The watermark is the clock in whole milliseconds, less the one that lets equal arrival times in.
-    watermark, due = state.getCurrentWatermarkMs(), deadline // 1000
-    if first is not None and first < deadline:
-        if state.exists:
-            state.remove()
-    elif watermark >= due - 1:
-        if state.exists:
-            state.remove()
-        yield alert
-    else:
-        state.update((deadline,))
-        state.setTimeoutTimestamp(max(due - 2, watermark, 1))
 
 
 def run_overdue_alerts(spark: SparkSession, source_dir: str, invoices: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -72,25 +31,29 @@ def run_overdue_alerts(spark: SparkSession, source_dir: str, invoices: DataFrame
 
     ``invoices`` is fixed when the stream first starts. Safe to call again after a stop.
     """
-    opened = f"{checkpoint_dir}-invoices"
+    opened, cleared, clocks = (f"{checkpoint_dir}-{n}" for n in ("invoices", "cleared", "clocks"))
     if not folder_exists(spark, f"{opened}/_SUCCESS"):
         first_row_per_key(invoices, "invoice_id").select("invoice_id", "vendor", "due_date", "currency", "amount").write.mode("overwrite").parquet(opened)
     known = spark.read.parquet(opened)
-    pos, pos_path = materialize(po_winners(dedup_rows(invoices)), spark, "stream-pos")
-    opening = spark.readStream.schema(known.schema).parquet(opened).where("due_date is not null").select(
-        "invoice_id", _micros(F.date_add("due_date", 1).cast("timestamp_ntz")).alias("deadline"), F.timestamp_millis(F.lit(OPENING)).alias("at"))
-    links = link_payments(with_references(payment_stream(spark, source_dir, files_per_batch), config=config), known.select("invoice_id"), pos)
-    # Payments without an invoice move the clock too. Their keys are spread and never open.
-    payments = links.select(F.coalesce("invoice_id", F.concat(F.lit("\u0000"), F.pmod("seq", F.lit(1000)).cast("string"))).alias("invoice_id"),
-                            _micros(F.col("received_at")).alias("arrived")).withColumn("at", F.timestamp_micros("arrived"))
-    events = opening.unionByName(payments, allowMissingColumns=True).withWatermark("at", "1 millisecond")
-    alerts = events.groupBy("invoice_id").applyInPandasWithState(watch, "invoice_id string", "deadline long", "append", GroupStateTimeout.EventTimeTimeout)
+    due = known.select("invoice_id", "due_date")
+    pos, pos_path = materialize(po_winners(dedup_rows(invoices)).join(due, "invoice_id"), spark, "stream-pos")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_output(known.join(batch, "invoice_id"), out_dir, batch_id)
+        today = batch.agg(F.max(F.to_date("received_at"))).first()[0]
+        if today is None:
+            return
+        before = read_batch_output(spark, clocks, "day date").where(F.col("batch_id") < batch_id).agg(F.max("day")).first()[0]
+        write_batch_output(spark.range(1).select(F.lit(today).alias("day")), clocks, batch_id)
+        unsettled = F.lit(True) if before is None else F.col("due_date") >= F.lit(before)
+        links = link_payments(with_references(batch, config=config), due, pos)
+        in_time = links.where(unsettled & (F.to_date("received_at") <= F.col("due_date")))
+        write_batch_output(in_time.select("invoice_id", "due_date").distinct(), cleared, batch_id)
+        fell_due = unsettled & (F.col("due_date") < F.lit(today))
+        paid = read_batch_output(spark, cleared, "invoice_id string, due_date date").where(fell_due & (F.col("batch_id") <= batch_id))
+        write_batch_output(known.where(fell_due).join(paid, "invoice_id", "left_anti"), out_dir, batch_id)
 
     try:
-        run_to_end(alerts, process, checkpoint_dir)
+        run_to_end(payment_stream(spark, source_dir, files_per_batch), process, checkpoint_dir)
     finally:
         remove_scratch(spark, pos_path)
 
