@@ -29,3 +29,9 @@ def test_scores_read_stored_features(spark, reviewed):
     scores = jobs.calibrate_confidence(spark, reviewed)
     assert scores.count() == 80
     assert not [file for file in scores.inputFiles() if "payments.parquet" in file]
+
+
+def test_report_reads_stored_links(spark, reviewed):
+    report = jobs.calibration_report(spark, reviewed)
+    assert report.first().holdout_cases > 0
+    assert not [file for file in report.inputFiles() if "payments.parquet" in file]
