@@ -5,7 +5,11 @@ Parquet scan."""
 import os
 import re
 
+from remitmatch.operators.cases import CASE_COLUMNS
 from remitmatch.plans import batch, jobs
+from remitmatch.plans.reconcile import Reconciler
+
+from sample import SAMPLE_CONFIG, SAMPLE_INVOICES, SAMPLE_PAYMENTS, tables
 
 
 def _plan(df):
@@ -45,3 +49,19 @@ def test_whole_payments_are_shuffled_twice(spark, data_root):
     inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
     assert len(inputs) > 10
     assert sum("payer_name#" in columns and "reference#" in columns and "status#" not in columns for columns in inputs) == 2
+
+
+def test_unpaid_cases_read_no_table_again(spark):
+    """They come from the same shuffled invoices and references as the payments' cases."""
+    r = Reconciler(tables(spark, SAMPLE_INVOICES, SAMPLE_PAYMENTS[:2]), SAMPLE_CONFIG)
+
+    def scans(df):
+        df.collect()
+        return len(re.findall(r"(?:Scan ExistingRDD|LocalTableScan)", _plan(df).split("== Initial Plan ==")[0]))
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert scans(r.cases.select(*CASE_COLUMNS)) <= scans(r.payment_cases.select(*CASE_COLUMNS))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
