@@ -38,7 +38,8 @@ def test_scans_prune_columns(spark, data_root):
 
 
 def test_whole_payments_are_shuffled_twice(spark, data_root):
-    """Once to drop repeated rows, and once to join them with what their references name."""
+    """Once as read; the same shuffle serves to drop repeated rows and to join them with what their references name.
+    The second is that of their finished records, which have other columns."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -48,7 +49,7 @@ def test_whole_payments_are_shuffled_twice(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
     assert len(inputs) > 10
-    assert sum("payer_name#" in columns and "reference#" in columns and "status#" not in columns for columns in inputs) == 2
+    assert sum("payer_name#" in columns and "reference#" in columns and "status#" not in columns for columns in inputs) == 1
 
 
 def test_unpaid_cases_read_no_table_again(spark):
@@ -65,3 +66,17 @@ def test_unpaid_cases_read_no_table_again(spark):
         assert scans(r.cases.select(*CASE_COLUMNS)) <= scans(r.payment_cases.select(*CASE_COLUMNS))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_whole_invoices_are_shuffled_by_id_alone(spark, data_root):
+    """Until payments are joined to them. POs and vendor words meet their notes beside the id only."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = jobs.build_cases(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution()
+        text = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)", text)
+    keys = {re.sub(r"#\d+L?", "", key) for columns, key in exchanges if "vendor#" in columns and "due_date#" in columns}
+    assert keys == {"invoice_id", "_inv_key"}
