@@ -80,3 +80,10 @@ def test_whole_invoices_are_shuffled_by_id_alone(spark, data_root):
     exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)", text)
     keys = {re.sub(r"#\d+L?", "", key) for columns, key in exchanges if "vendor#" in columns and "due_date#" in columns}
     assert keys == {"invoice_id", "_inv_key"}
+
+
+def test_summary_builds_no_explanations(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    whole = Reconciler.from_dir(spark, folder).records(with_rewrites=False).drop("explanation")
+    assert "explanation" in _plan(whole)
+    assert "explanation" not in _plan(jobs.review_summary(spark, folder))
