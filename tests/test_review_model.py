@@ -1,10 +1,12 @@
 """The link score learned from verdicts builds its cases once. All rows are made up for the test."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 
 from remitmatch.plans import jobs
+from remitmatch.plans.reconcile import Reconciler
 
 from sample import INVOICE_DDL, NOTE_DDL, PAYMENT_DDL, invoice, payment
 
@@ -35,3 +37,13 @@ def test_report_reads_stored_links(spark, reviewed):
     report = jobs.calibration_report(spark, reviewed)
     assert report.first().holdout_cases > 0
     assert not [file for file in report.inputFiles() if "payments.parquet" in file]
+
+
+def test_report_reconciles_payments_with_verdicts_only(spark, reviewed, monkeypatch):
+    tables = jobs.reconciler(spark, reviewed).tables
+    some = replace(tables, review_decisions=tables.review_decisions.where("decision_id < 60"))
+    monkeypatch.setattr(jobs, "reconciler", lambda *_: Reconciler(some))
+    seen, fit = [], jobs._link_model
+    monkeypatch.setattr(jobs, "_link_model", lambda r: seen.append(r.tables.payments.count()) or fit(r))
+    assert jobs.calibration_report(spark, reviewed).first().holdout_cases > 0
+    assert seen == [60]
