@@ -73,3 +73,20 @@ def test_orphan_candidates_brute_force(spark):
         near = [n for n in near if n[0] <= -0.6]
         best = min(near)[2] if near else None
         assert got[pid] == (best[0] if best else None)
+
+
+def test_complete_merge_stages_rows_once(spark, tmp_path, monkeypatch):
+    path, staged = str(tmp_path / "table"), []
+    stage = keyed_table.materialize
+
+    def counted(df, *args):
+        staged.append(df.count() if "row_key" in df.columns else 0)
+        return stage(df, *args)
+
+    monkeypatch.setattr(keyed_table, "materialize", counted)
+    rows = spark.range(40).selectExpr("cast(id as string) as k", "id as v")
+    keyed_table.write_table(rows, path, F.col("k"), 4)
+    newer = rows.where("v >= 10").withColumn("v", F.col("v") + 1)
+    keyed_table.merge(spark, path, newer, F.col("k"), delete_missing=True, buckets=4)
+    assert sorted(x.v for x in keyed_table.read_table(spark, path).collect()) == list(range(11, 41))
+    assert sum(staged) == 30
