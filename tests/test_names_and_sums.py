@@ -11,10 +11,11 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from remitmatch.operators import forecast
+from remitmatch.operators import bulk_payments, forecast
 from remitmatch.operators.bulk_payments import payment_splits
 from remitmatch.operators.vendor_names import vendors_named
 from remitmatch.plans import activity, jobs
+from remitmatch.session import materialize
 
 
 def words(text):
@@ -79,6 +80,25 @@ def test_splits_equal_all_combinations(spark):
     assert set(rows) == expected and len(rows) == len(expected) > 100
 
 
+def test_pairs_without_a_counterpart_are_not_passed_on(spark, monkeypatch):
+    """Of 780 pairs of invoices only those are stored that belong to a set."""
+    stored = []
+
+    def counted(df, *args):
+        table = materialize(df, *args)
+        stored.append(table[0].count())
+        return table
+
+    monkeypatch.setattr(bulk_payments, "materialize", counted)
+    day = dt.date(2024, 5, 1)
+    invoices = [("V", "USD", day, f"I{i:02}", Decimal(2 ** i)) for i in range(40)]
+    payment = [("V", "USD", day, Decimal(2 ** 39 + 2 ** 38 + 2 ** 5 + 2))]
+    got = payment_splits(spark.createDataFrame(payment, "vendor string, currency string, payment_date date, amount decimal(18,2)"),
+                         spark.createDataFrame(invoices, "vendor string, currency string, due_date date, invoice_id string, amount decimal(18,2)"))
+    assert [r["invoice_ids"] for r in got.collect()] == [["I01", "I05", "I38", "I39"]]
+    assert max(stored) <= 40
+
+
 def test_activity_stays_within_its_error(spark, data_root, tmp_path):
     folder, table = f"{data_root}/sf0.01", str(tmp_path / "days")
     linked = jobs.reconciler(spark, folder).linked_payments.where("payment_date is not null")
