@@ -87,3 +87,20 @@ def test_summary_builds_no_explanations(spark, data_root):
     whole = Reconciler.from_dir(spark, folder).records(with_rewrites=False).drop("explanation")
     assert "explanation" in _plan(whole)
     assert "explanation" not in _plan(jobs.review_summary(spark, folder))
+
+
+def test_invoice_rows_are_shuffled_once_for_their_records(spark, data_root):
+    """No step filters them at the scan, which would need a shuffle of its own."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.invoice_records,):
+            query = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution()
+            text = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
+            whole = [node for node in text.split("\n\n") if ") Scan parquet" in node and "vendor#" in node and "due_date#" in node]
+            assert whole and not any("PushedFilters: [Is" in node for node in whole)
+            columns = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+            # The group's own key is enough; no other column repeats it.
+            assert not any("_g#" in c or "first_key#" in c for c in columns)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
