@@ -238,12 +238,10 @@ def approx_distinct_payers(linked: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def vendor_exposure(invoice_records: DataFrame, invoice_first: DataFrame) -> DataFrame:
+def vendor_exposure(invoice_records: DataFrame) -> DataFrame:
     """Per vendor, currency and status: invoice records and open balance."""
-    inv = invoice_first.select("invoice_id", "vendor", "currency")
     return (
-        invoice_records.join(inv, "invoice_id")
-        .groupBy("vendor", "currency", "status")
+        invoice_records.groupBy("vendor", "currency", "status")
         .agg(F.count(F.lit(1)).alias("invoice_count"), _sum_money("remaining_balance").alias("open_balance"))
     )
 

@@ -90,11 +90,11 @@ def test_summary_builds_no_explanations(spark, data_root):
 
 
 def test_invoice_rows_are_shuffled_once_for_their_records(spark, data_root):
-    """No step filters them at the scan, which would need a shuffle of its own."""
+    """And a vendor's exposure needs no second look at them."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for job in (jobs.invoice_records,):
+        for job in (jobs.invoice_records, jobs.vendor_exposure):
             query = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution()
             text = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
             whole = [node for node in text.split("\n\n") if ") Scan parquet" in node and "vendor#" in node and "due_date#" in node]
