@@ -6,6 +6,7 @@ import os
 import re
 
 from remitmatch.operators.cases import CASE_COLUMNS
+from remitmatch.operators.classify import case_status
 from remitmatch.plans import batch, jobs
 from remitmatch.plans.reconcile import Reconciler
 
@@ -104,3 +105,9 @@ def test_invoice_rows_are_shuffled_once_for_their_records(spark, data_root):
             assert not any("_g#" in c or "first_key#" in c for c in columns)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_texts_are_searched_once_for_a_status(spark):
+    r = Reconciler(tables(spark, SAMPLE_INVOICES, SAMPLE_PAYMENTS), SAMPLE_CONFIG)
+    plan = r.cases.select(case_status(SAMPLE_CONFIG).alias("status"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == len(SAMPLE_CONFIG.text_rules)
