@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from remitmatch.config import DEFAULT_CONFIG, ReconConfig
 from remitmatch.operators.cases import payment_cases
-from remitmatch.operators.records import RECORD_COLUMNS
+from remitmatch.operators.records import RECORD_COLUMNS, payment_records
 from remitmatch.plans.keyed_table import merge, read_table, table_exists
 from remitmatch.plans.reconcile import Reconciler
 from remitmatch.session import materialize, scratch_dir
@@ -75,7 +75,7 @@ class ReviewedReconciler(Reconciler):
 
     @cached_property
     def payment_cases(self) -> DataFrame:
-        return payment_cases(self.links, self.annotated_invoices)
+        return payment_cases(self.links, self.annotated_invoices, "decision")
 
     @cached_property
     def linked_invoice_ids(self) -> DataFrame:
@@ -84,15 +84,11 @@ class ReviewedReconciler(Reconciler):
     @cached_property
     def reviewed_records(self) -> DataFrame:
         """One record per invoice and per unlinked payment, with ``payment_seq`` (the latter's) and ``review_state``."""
-        orphan_seq = F.when(F.col("invoice_id").isNull(), F.col("payment_seq"))
-        states = self.links.withColumnRenamed("seq", "payment_seq").groupBy("invoice_id", orphan_seq.alias("payment_seq")).agg(
-            F.when(F.bool_or(F.col("decision").isNull()), OPEN).when(F.bool_or(F.col("decision") != "accept"), REJECTED).otherwise(APPROVED).alias("review_state"))
+        state = F.when(F.bool_or(F.col("decision").isNull()), OPEN).when(F.bool_or(F.col("decision") != "accept"), REJECTED).otherwise(APPROVED)
         cols = ["payment_seq", *RECORD_COLUMNS]
-        paid = self.payment_records.withColumn("payment_seq", orphan_seq).select(*cols)
-        key = record_key()
-        states = states.select(key.alias("key"), "review_state")
-        reviewed = paid.withColumn("key", key).join(states, "key").select(*cols, "review_state")
-        return reviewed.unionByName(self.unpaid_records.select(*cols).withColumn("review_state", F.lit(OPEN)))
+        paid = payment_records(self.classified_payment_cases, self.config, review_state=state).withColumn(
+            "payment_seq", F.when(F.col("invoice_id").isNull(), F.col("payment_seq")))
+        return paid.select(*cols, "review_state").unionByName(self.unpaid_records.select(*cols).withColumn("review_state", F.lit(OPEN)))
 
 
 def record_key() -> Column:

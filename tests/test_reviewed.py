@@ -42,5 +42,14 @@ def test_new_verdicts_change_only_the_records_they_touch(spark, data_root, tmp_p
     assert_same_rows(rows_of(rest.drop("explanation").select("payment_seq", *RECORD_COLUMNS[:-1], "review_state")), rows_of(reviewed.reconcile_reviewed(spark, folder)))
 
 
+def test_review_states_come_with_the_records(spark, data_root, tmp_path):
+    """The stored links are read for the cases and for the unpaid invoices, not once more for the states."""
+    tables = read_tables(spark, f"{data_root}/sf0.001")
+    verdicts = reviewed.update_verdicts(spark, str(tmp_path / "verdicts"), tables.review_decisions)
+    records = reviewed.ReviewedReconciler(tables, verdicts).reviewed_records
+    scans = [line for line in records._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines() if "Scan parquet" in line and "reviewed-links" in line]
+    assert len(scans) == 2
+
+
 def with_decisions(tables, decisions):
     return reviewed.Tables(tables.invoices, tables.payments, tables.notes, None, decisions)
