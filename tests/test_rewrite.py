@@ -4,7 +4,8 @@ its own batch."""
 from pyspark.sql import functions as F
 
 from remitmatch.operators import rewrite
-from remitmatch.plans.reconcile import Reconciler
+from remitmatch.plans import reconcile
+from remitmatch.plans.reconcile import Reconciler, classify_cases
 
 from sample import SAMPLE_CONFIG, sample_tables
 
@@ -55,3 +56,15 @@ def test_template_rewriter_round_trip(spark):
     replies = rewrite.rewrite_batches(_requests(spark), rewrite.template_rewriter)
     assert replies.where(F.col("batch_status") != "ok").count() == 0
     assert replies.count() == _requests(spark).count()
+
+
+def test_requests_and_records_share_the_stored_cases(spark, monkeypatch):
+    """With a rewriter, cases are classified once for both."""
+    expected = sorted(map(str, Reconciler(sample_tables(spark), SAMPLE_CONFIG).records().collect()))
+    calls = []
+    monkeypatch.setattr(reconcile, "classify_cases", lambda *args: calls.append(1) or classify_cases(*args))
+    run = Reconciler(sample_tables(spark), SAMPLE_CONFIG)
+    run.store_cases(spark)
+    assert run.rewrite_requests.count() >= len(expected)
+    assert sorted(map(str, run.records().collect())) == expected
+    assert len(calls) == 1
