@@ -47,7 +47,8 @@ def test_review_states_come_with_the_records(spark, data_root, tmp_path):
     tables = read_tables(spark, f"{data_root}/sf0.001")
     verdicts = reviewed.update_verdicts(spark, str(tmp_path / "verdicts"), tables.review_decisions)
     records = reviewed.ReviewedReconciler(tables, verdicts).reviewed_records
-    scans = [line for line in records._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines() if "Scan parquet" in line and "reviewed-links" in line]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation [" in line and "link_by#" in line]
     assert len(scans) == 2
 
 
