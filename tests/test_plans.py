@@ -10,7 +10,7 @@ from remitmatch.operators.classify import case_status
 from remitmatch.plans import batch, jobs
 from remitmatch.plans.reconcile import Reconciler
 
-from sample import SAMPLE_CONFIG, SAMPLE_INVOICES, SAMPLE_PAYMENTS, tables
+from sample import SAMPLE_CONFIG, SAMPLE_INVOICES, SAMPLE_PAYMENTS, invoice, payment, tables
 
 
 def _plan(df):
@@ -111,3 +111,30 @@ def test_texts_are_searched_once_for_a_status(spark):
     r = Reconciler(tables(spark, SAMPLE_INVOICES, SAMPLE_PAYMENTS), SAMPLE_CONFIG)
     plan = r.cases.select(case_status(SAMPLE_CONFIG).alias("status"))._jdf.queryExecution().analyzed().toString()
     assert plan.count("RLIKE") == len(SAMPLE_CONFIG.text_rules)
+
+
+def test_joining_payments_adds_no_shuffle_of_whole_rows(spark, data_root):
+    """Payments lie together by the invoice id that they name, and invoices by their id."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = jobs.rewrite_requests(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution()
+        text = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    added = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: .*ENSURE_REQUIREMENTS", text)
+    assert len(added) > 10
+    assert [columns for columns in added if re.search(r"\b(vendor|payer_name)#", columns)] == []
+
+
+def test_invoices_named_in_several_ways_have_a_case_for_each_payment(spark):
+    """And those named only by their PO are not reported as unpaid as well."""
+    invoices = [invoice(f"INV-100{i}", f"Vendor {i}", 100, po=f"PO-200{i}", seq=i) for i in range(5)]
+    named = ["INV-1000", "INV-1000 PO-2000", "PO-2000", "PO-2001", "INV-9999 PO-2002", "INV-1003 PO-2002", "INV-9999 PO-9999", "INV-9999", None]
+    payments = [payment(f"PAY-{i}", "Vendor", 100, text, seq=i) for i, text in enumerate(named)]
+    cases = Reconciler(tables(spark, invoices, payments), SAMPLE_CONFIG).cases
+    got = {(c.payment_id, c.invoice_id, c.link_by) for c in cases.collect()}
+    assert got == {
+        ("PAY-0", "INV-1000", "id"), ("PAY-1", "INV-1000", "id"), ("PAY-2", "INV-1000", "po"), ("PAY-3", "INV-1001", "po"), ("PAY-4", "INV-1002", "po"),
+        ("PAY-5", "INV-1003", "id"), ("PAY-6", None, None), ("PAY-7", None, None), ("PAY-8", None, None), (None, "INV-1004", None)}
+    assert cases.count() == len(got)
