@@ -138,3 +138,10 @@ def test_invoices_named_in_several_ways_have_a_case_for_each_payment(spark):
         ("PAY-0", "INV-1000", "id"), ("PAY-1", "INV-1000", "id"), ("PAY-2", "INV-1000", "po"), ("PAY-3", "INV-1001", "po"), ("PAY-4", "INV-1002", "po"),
         ("PAY-5", "INV-1003", "id"), ("PAY-6", None, None), ("PAY-7", None, None), ("PAY-8", None, None), (None, "INV-1004", None)}
     assert cases.count() == len(got)
+
+
+def test_records_come_from_the_cases_alone(spark, data_root):
+    """Those of unpaid invoices too, so no table is read again for them."""
+    r = Reconciler.from_dir(spark, os.path.join(data_root, "sf0.001"))
+    scans = [_plan(df).count("FileScan parquet") for df in (r.records(with_rewrites=False), r.classified)]
+    assert scans[0] == scans[1]
